@@ -82,33 +82,35 @@ def dim_location(film: DataFrame) -> DataFrame:
     return surrogate_key(countries, "country", "location_id")
 
 
-def fact_movies(
-    film: DataFrame,
-    film_director: DataFrame,
-    film_role: DataFrame,
-    film_genre: DataFrame,
-    film_rating: DataFrame,
-    genres: DataFrame,
-    locations: DataFrame,
-) -> DataFrame:
-    """The fact table from loaded inputs and the genre and location dimensions."""
+# The fact's rows with the natural genre and location values in place of the
+# generated ids.  Names and ids correspond one to one, so these rows are the
+# fact's rows; reports that never look at the ids can skip numbering them.
+NATURAL_FACT_COLUMNS = [
+    "movie_id", "person_id", "genre_name", "time_id", "country", "role_category",
+    "avg_rating", "total_votes", "median_rating", "worldwide_gross_income",
+]
+
+
+def _fact(film, film_director, film_role, film_genre, film_rating, genres, locations, columns):
     films = film.select(
         F.col("id").alias("movie_id"),
         date_key(F.col("date_published")).alias("time_id"),
         F.col("country"),
         F.col("worlwide_gross_income").alias("worldwide_gross_income"),
     )
-    located = films.join(lookup(locations), "country", "left").drop("country")
-
-    genre_ids = (
-        film_genre.where(F.col("genre").isNotNull())
-        .join(lookup(genres), F.col("genre") == F.col("genre_name"))
-        .select("movie_id", "genre_id")
-    )
+    if locations is not None:
+        films = films.join(lookup(locations), "country", "left").drop("country")
+
+    genre_rows = film_genre.where(F.col("genre").isNotNull())
+    if genres is not None:
+        genre_rows = genre_rows.join(lookup(genres), F.col("genre") == F.col("genre_name"))
+        genre_rows = genre_rows.select("movie_id", "genre_id")
+    else:
+        genre_rows = genre_rows.select("movie_id", F.col("genre").alias("genre_name"))
     ratings = film_rating.select("movie_id", "avg_rating", "total_votes", "median_rating")
 
     # Everything a film contributes besides its people: genres x ratings.
-    profile = located.join(genre_ids, "movie_id").join(ratings, "movie_id", "left")
+    profile = films.join(genre_rows, "movie_id").join(ratings, "movie_id", "left")
 
     categories = film_role.select("movie_id", F.col("category").alias("role_category")).distinct()
     named = film_director.where(F.col("name_id").isNotNull()).select(
@@ -123,7 +125,39 @@ def fact_movies(
     by_cast = cast.join(profile, "movie_id")
 
     rows = by_director.unionByName(by_cast).where(F.col("person_id").isNotNull())
-    return rows.select(*FACT_MOVIES.column_names).distinct()
+    return rows.select(*columns).distinct()
+
+
+def fact_movies(
+    film: DataFrame,
+    film_director: DataFrame,
+    film_role: DataFrame,
+    film_genre: DataFrame,
+    film_rating: DataFrame,
+    genres: DataFrame,
+    locations: DataFrame,
+) -> DataFrame:
+    """The fact table from loaded inputs and the genre and location dimensions."""
+    return _fact(
+        film, film_director, film_role, film_genre, film_rating, genres, locations, FACT_MOVIES.column_names
+    )
+
+
+def fact_rows(
+    film: DataFrame,
+    film_director: DataFrame,
+    film_role: DataFrame,
+    film_genre: DataFrame,
+    film_rating: DataFrame,
+) -> DataFrame:
+    """The fact's rows keyed by genre name and country instead of generated ids."""
+    return _fact(film, film_director, film_role, film_genre, film_rating, None, None, NATURAL_FACT_COLUMNS)
+
+
+def with_dimension_keys(rows: DataFrame, genres: DataFrame, locations: DataFrame) -> DataFrame:
+    """Replace genre names and countries of natural-key fact rows by the dimensions' ids."""
+    keyed = rows.join(lookup(genres), "genre_name").join(lookup(locations), "country", "left")
+    return keyed.select(*FACT_MOVIES.column_names)
 
 
 def build_star(inputs: Inputs) -> Star:
