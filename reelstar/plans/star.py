@@ -112,20 +112,22 @@ def _fact(film, film_director, film_role, film_genre, film_rating, genres, locat
     # Everything a film contributes besides its people: genres x ratings.
     profile = films.join(genre_rows, "movie_id").join(ratings, "movie_id", "left")
 
+    # Each film's (person, category) pairs: its named directors with every
+    # cast category, or its cast members where a director row lacks a person.
+    # Both branches are joined to the profile together, so it is built once.
     categories = film_role.select("movie_id", F.col("category").alias("role_category")).distinct()
     named = film_director.where(F.col("name_id").isNotNull()).select(
         "movie_id", F.col("name_id").alias("person_id")
     )
-    by_director = named.join(categories, "movie_id").join(profile, "movie_id")
+    by_director = named.join(categories, "movie_id")
 
     unnamed_films = film_director.where(F.col("name_id").isNull()).select("movie_id").distinct()
-    cast = film_role.join(lookup(unnamed_films), "movie_id", "left_semi").select(
-        "movie_id", F.col("name_id").alias("person_id"), F.col("category").alias("role_category")
-    )
-    by_cast = cast.join(profile, "movie_id")
+    by_cast = film_role.where(F.col("name_id").isNotNull()).join(
+        lookup(unnamed_films), "movie_id", "left_semi"
+    ).select("movie_id", F.col("name_id").alias("person_id"), F.col("category").alias("role_category"))
 
-    rows = by_director.unionByName(by_cast).where(F.col("person_id").isNotNull())
-    return rows.select(*columns).distinct()
+    people = by_director.unionByName(by_cast)
+    return people.join(profile, "movie_id").select(*columns).distinct()
 
 
 def fact_movies(
