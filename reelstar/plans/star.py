@@ -6,13 +6,15 @@ person is the director; only a director row without a person falls back to
 the cast member.  A film lacking a director, a cast row or a genre has no fact
 rows, and a film's figures repeat on each of its rows.
 
-Plan shape: every input is shuffled once on the film id and all joins after
-that reuse the same partitioning, so the final ``distinct`` needs no shuffle
-of its own.  The cast bridge, the largest input, is first reduced to its
-distinct ``(film, category)`` pairs; that partial aggregate also absorbs a
-film with a huge cast before anything is shuffled.  Cast identities are kept
-only for films that have a director row without a person.  The genre and
-location lookups are broadcast when their size check allows.
+Plan shape: every input is first made distinct, so repeated rows collapse in
+the partial aggregate before any shuffle; the cast bridge, the largest input,
+shrinks to its distinct ``(film, category)`` pairs that way.  The deduplicated
+inputs are shuffled once on the film id, all joins after that reuse the same
+partitioning, and the final ``distinct`` needs no shuffle of its own.  Cast
+identities are kept only for films that have a director row without a person.
+A film with more people rows than ``HOT_FILM_ROWS`` is split over several
+join tasks instead of one.  The genre and location lookups are broadcast when
+their size check allows.
 """
 
 from __future__ import annotations
@@ -91,23 +93,64 @@ NATURAL_FACT_COLUMNS = [
 ]
 
 
-def _fact(film, film_director, film_role, film_genre, film_rating, genres, locations, columns):
+# A film with more (person, category) rows than this is spread over several
+# join tasks: its people are split by a hash of person and category, and its
+# profile rows are repeated once per split.  Every other film joins whole.
+HOT_FILM_ROWS = 1_000_000
+SALT = "_salt"
+
+
+def _hot_films(people: DataFrame, hot_rows: int) -> DataFrame:
+    """``(movie_id, _splits)`` for each film with more than ``hot_rows`` people rows."""
+    per_film = people.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_rows"))
+    return per_film.where(F.col("_rows") > hot_rows).select(
+        "movie_id", F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_splits")
+    )
+
+
+def _join_people(people: DataFrame, profile: DataFrame, columns: list[str], hot_rows: int) -> DataFrame:
+    """People rows joined to their film's profile rows, then made distinct.
+
+    Without hot films this is one join on the film id whose partitioning the
+    final ``distinct`` reuses.  With them, the join key is (film, split): the
+    split is a function of the row's own columns, so deduplicating over the
+    columns plus the split removes the same rows and still needs no shuffle.
+    """
+    hot = _hot_films(people, hot_rows)
+    if hot.isEmpty():
+        return people.join(profile, "movie_id").select(*columns).distinct()
+    hot = lookup(hot)
+    splits = F.coalesce(F.col("_splits"), F.lit(1))
+    salted_people = people.join(hot, "movie_id", "left").select(
+        *people.columns, F.pmod(F.xxhash64("person_id", "role_category"), splits).cast("int").alias(SALT)
+    )
+    salted_profile = profile.join(hot, "movie_id", "left").select(
+        *profile.columns, F.explode(F.sequence(F.lit(0), splits - 1)).alias(SALT)
+    )
+    joined = salted_people.join(salted_profile, ["movie_id", SALT])
+    return joined.select(*columns, SALT).distinct().drop(SALT)
+
+
+def _fact(film, film_director, film_role, film_genre, film_rating, genres, locations, columns, hot_rows):
+    # Every input is made distinct before it meets the others.  The partial
+    # aggregate runs before the shuffle, so a film delivered with many copies
+    # of the same row sends one row per task instead of all of its copies.
     films = film.select(
         F.col("id").alias("movie_id"),
         date_key(F.col("date_published")).alias("time_id"),
         F.col("country"),
         F.col("worlwide_gross_income").alias("worldwide_gross_income"),
-    )
+    ).distinct()
     if locations is not None:
         films = films.join(lookup(locations), "country", "left").drop("country")
 
-    genre_rows = film_genre.where(F.col("genre").isNotNull())
+    genre_rows = film_genre.where(F.col("genre").isNotNull()).select("movie_id", "genre").distinct()
     if genres is not None:
         genre_rows = genre_rows.join(lookup(genres), F.col("genre") == F.col("genre_name"))
         genre_rows = genre_rows.select("movie_id", "genre_id")
     else:
         genre_rows = genre_rows.select("movie_id", F.col("genre").alias("genre_name"))
-    ratings = film_rating.select("movie_id", "avg_rating", "total_votes", "median_rating")
+    ratings = film_rating.select("movie_id", "avg_rating", "total_votes", "median_rating").distinct()
 
     # Everything a film contributes besides its people: genres x ratings.
     profile = films.join(genre_rows, "movie_id").join(ratings, "movie_id", "left")
@@ -118,16 +161,16 @@ def _fact(film, film_director, film_role, film_genre, film_rating, genres, locat
     categories = film_role.select("movie_id", F.col("category").alias("role_category")).distinct()
     named = film_director.where(F.col("name_id").isNotNull()).select(
         "movie_id", F.col("name_id").alias("person_id")
-    )
+    ).distinct()
     by_director = named.join(categories, "movie_id")
 
     unnamed_films = film_director.where(F.col("name_id").isNull()).select("movie_id").distinct()
     by_cast = film_role.where(F.col("name_id").isNotNull()).join(
         lookup(unnamed_films), "movie_id", "left_semi"
-    ).select("movie_id", F.col("name_id").alias("person_id"), F.col("category").alias("role_category"))
+    ).select("movie_id", F.col("name_id").alias("person_id"), F.col("category").alias("role_category")).distinct()
 
     people = by_director.unionByName(by_cast)
-    return people.join(profile, "movie_id").select(*columns).distinct()
+    return _join_people(people, profile, columns, hot_rows)
 
 
 def fact_movies(
@@ -138,10 +181,12 @@ def fact_movies(
     film_rating: DataFrame,
     genres: DataFrame,
     locations: DataFrame,
+    hot_rows: int = HOT_FILM_ROWS,
 ) -> DataFrame:
     """The fact table from loaded inputs and the genre and location dimensions."""
     return _fact(
-        film, film_director, film_role, film_genre, film_rating, genres, locations, FACT_MOVIES.column_names
+        film, film_director, film_role, film_genre, film_rating, genres, locations, FACT_MOVIES.column_names,
+        hot_rows,
     )
 
 
@@ -151,9 +196,12 @@ def fact_rows(
     film_role: DataFrame,
     film_genre: DataFrame,
     film_rating: DataFrame,
+    hot_rows: int = HOT_FILM_ROWS,
 ) -> DataFrame:
     """The fact's rows keyed by genre name and country instead of generated ids."""
-    return _fact(film, film_director, film_role, film_genre, film_rating, None, None, NATURAL_FACT_COLUMNS)
+    return _fact(
+        film, film_director, film_role, film_genre, film_rating, None, None, NATURAL_FACT_COLUMNS, hot_rows
+    )
 
 
 def with_dimension_keys(rows: DataFrame, genres: DataFrame, locations: DataFrame) -> DataFrame:
