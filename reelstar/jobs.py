@@ -58,6 +58,16 @@ class Catalogue:
             x.film, x.film_director, x.film_role, x.film_genre, x.film_rating, self.dim_genre, self.dim_location
         )
 
+    @cached_property
+    def fact_rows(self) -> DataFrame:
+        """The fact's rows with genre names and countries in place of their ids.
+
+        They are the fact's rows one for one, without numbering the genre and
+        location dimensions, so reports that never use those ids read these.
+        """
+        x = self.loaded
+        return star_plan.fact_rows(x.film, x.film_director, x.film_role, x.film_genre, x.film_rating)
+
     @property
     def star(self) -> star_plan.Star:
         return star_plan.Star(
@@ -99,22 +109,22 @@ def fact_movies(spark, root):
 
 def top_movies(spark, root):
     c = Catalogue(spark, root)
-    return reports.top_movies(c.fact_movies, c.dim_movie)
+    return reports.top_movies(c.fact_rows, c.dim_movie)
 
 
 def top_movies_nulls_first(spark, root):
     c = Catalogue(spark, root)
-    return reports.top_movies(c.fact_movies, c.dim_movie, nulls="first")
+    return reports.top_movies(c.fact_rows, c.dim_movie, nulls="first")
 
 
 def prolific_people(spark, root):
     c = Catalogue(spark, root)
-    return reports.prolific_people(c.fact_movies, c.dim_person)
+    return reports.prolific_people(c.fact_rows, c.dim_person)
 
 
 def people_film_counts(spark, root):
     c = Catalogue(spark, root)
-    return reports.people_film_counts(c.fact_movies, c.dim_person)
+    return reports.people_film_counts(c.fact_rows, c.dim_person)
 
 
 def top_genres(spark, root):
@@ -128,7 +138,7 @@ def top_genres_nulls_first(spark, root):
 
 
 def rating_distribution(spark, root):
-    return reports.rating_distribution(Catalogue(spark, root).fact_movies)
+    return reports.rating_distribution(Catalogue(spark, root).fact_rows)
 
 
 def duration_distribution(spark, root):
@@ -137,32 +147,32 @@ def duration_distribution(spark, root):
 
 def company_performance(spark, root):
     c = Catalogue(spark, root)
-    return reports.company_performance(c.fact_movies, c.dim_movie)
+    return reports.company_performance(c.fact_rows, c.dim_movie)
 
 
 def company_performance_nulls_first(spark, root):
     c = Catalogue(spark, root)
-    return reports.company_performance(c.fact_movies, c.dim_movie, nulls="first")
+    return reports.company_performance(c.fact_rows, c.dim_movie, nulls="first")
 
 
 def company_performance_all(spark, root):
     c = Catalogue(spark, root)
-    return reports.company_performance_all(c.fact_movies, c.dim_movie)
+    return reports.company_performance_all(c.fact_rows, c.dim_movie)
 
 
 def releases_by_month(spark, root):
     c = Catalogue(spark, root)
-    return reports.releases_by_month(c.fact_movies, c.dim_time)
+    return reports.releases_by_month(c.fact_rows, c.dim_time)
 
 
 def releases_by_year_month(spark, root):
     c = Catalogue(spark, root)
-    return reports.releases_by_year_month(c.fact_movies, c.dim_time)
+    return reports.releases_by_year_month(c.fact_rows, c.dim_time)
 
 
 def language_markets(spark, root):
     c = Catalogue(spark, root)
-    return reports.language_markets(c.fact_movies, c.dim_movie)
+    return reports.language_markets(c.fact_rows, c.dim_movie)
 
 
 def country_markets(spark, root):
@@ -179,12 +189,12 @@ def director_genre_films(spark, root):
 
 def approx_releases_by_month(spark, root):
     c = Catalogue(spark, root)
-    return approx.approx_releases_by_month(c.fact_movies, c.dim_time)
+    return approx.approx_releases_by_month(c.fact_rows, c.dim_time)
 
 
 def approx_language_markets(spark, root):
     c = Catalogue(spark, root)
-    return approx.approx_language_markets(c.fact_movies, c.dim_movie)
+    return approx.approx_language_markets(c.fact_rows, c.dim_movie)
 
 
 def approx_top_genres(spark, root):
@@ -194,7 +204,7 @@ def approx_top_genres(spark, root):
 
 def approx_prolific_people(spark, root):
     c = Catalogue(spark, root)
-    return approx.approx_prolific_people(c.fact_movies, c.dim_person)
+    return approx.approx_prolific_people(c.fact_rows, c.dim_person)
 
 
 # Diagnostics.
