@@ -129,12 +129,12 @@ def people_film_counts(spark, root):
 
 def top_genres(spark, root):
     c = Catalogue(spark, root)
-    return reports.top_genres(c.fact_movies, c.dim_genre)
+    return reports.top_genres(c.fact_rows, c.dim_genre)
 
 
 def top_genres_nulls_first(spark, root):
     c = Catalogue(spark, root)
-    return reports.top_genres(c.fact_movies, c.dim_genre, nulls="first")
+    return reports.top_genres(c.fact_rows, c.dim_genre, nulls="first")
 
 
 def rating_distribution(spark, root):
@@ -182,7 +182,7 @@ def country_markets(spark, root):
 
 def director_genre_films(spark, root):
     c = Catalogue(spark, root)
-    return reports.director_genre_films(c.fact_movies, c.dim_genre)
+    return reports.director_genre_films(c.fact_rows, c.dim_genre)
 
 
 # Approximate reports.
@@ -199,7 +199,7 @@ def approx_language_markets(spark, root):
 
 def approx_top_genres(spark, root):
     c = Catalogue(spark, root)
-    return approx.approx_top_genres(c.fact_movies, c.dim_genre)
+    return approx.approx_top_genres(c.fact_rows, c.dim_genre)
 
 
 def approx_prolific_people(spark, root):

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from reelstar.functions import mean_of_sums
-from reelstar.operators import NULLS_LAST, ascending, descending, lookup, top_k
-from reelstar.plans.reports import _dated_films, _film_figures
+from reelstar.operators import NULLS_LAST, ascending, descending, top_k
+from reelstar.plans.reports import _dated_films, _film_figures, genre_key, with_genre_names
 
 PRECISE_RSD = 0.01
 WIDE_RSD = 0.05
@@ -45,9 +45,9 @@ def approx_top_genres(
     fact: DataFrame, dim_genre: DataFrame, k: int = 10, nulls: str = NULLS_LAST, rsd: float = PRECISE_RSD
 ) -> DataFrame:
     """Top genres by exact mean rating, with estimated distinct film counts."""
-    per_film = _film_figures(fact, "genre_id", "movie_id")
+    per_film = _film_figures(fact, genre_key(fact), "movie_id")
     figures = (
-        per_film.join(lookup(dim_genre), "genre_id")
+        with_genre_names(per_film, dim_genre)
         .groupBy("genre_name")
         .agg(
             _estimate("movie_id", rsd).alias("number_of_movies"),

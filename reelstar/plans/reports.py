@@ -74,11 +74,23 @@ def prolific_people(fact: DataFrame, dim_person: DataFrame, k: int = 10) -> Data
     return top_k(people_film_counts(fact, dim_person), order, k)
 
 
+def genre_key(fact: DataFrame) -> str:
+    """The fact's genre column: the name itself on natural-key rows, else the id."""
+    return "genre_name" if "genre_name" in fact.columns else "genre_id"
+
+
+def with_genre_names(rows: DataFrame, dim_genre: DataFrame) -> DataFrame:
+    """``rows`` with ``genre_name``: as carried, or looked up by ``genre_id``."""
+    if "genre_name" in rows.columns:
+        return rows
+    return rows.join(lookup(dim_genre), "genre_id")
+
+
 def genre_figures(fact: DataFrame, dim_genre: DataFrame) -> DataFrame:
     """Distinct films, mean rating and summed votes per genre name."""
-    per_film = _film_figures(fact, "genre_id", "movie_id")
+    per_film = _film_figures(fact, genre_key(fact), "movie_id")
     return (
-        per_film.join(lookup(dim_genre), "genre_id")
+        with_genre_names(per_film, dim_genre)
         .groupBy("genre_name")
         .agg(
             F.count_distinct("movie_id").cast("bigint").alias("number_of_movies"),
@@ -188,9 +200,9 @@ def country_markets(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
 
 def director_genre_films(fact: DataFrame, dim_genre: DataFrame) -> DataFrame:
     """Distinct films per (fact person, genre name)."""
-    pairs = fact.select("person_id", "genre_id", "movie_id").distinct()
+    pairs = fact.select("person_id", genre_key(fact), "movie_id").distinct()
     return (
-        pairs.join(lookup(dim_genre), "genre_id")
+        with_genre_names(pairs, dim_genre)
         .groupBy("person_id", "genre_name")
         .agg(F.count_distinct("movie_id").cast("bigint").alias("films"))
     )
