@@ -30,8 +30,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _RUN = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 
-REMEMBERED_STEPS = 400_000
-REMEMBERED_RUNS = 600_000
+REMEMBERED_STEPS = 1_000_000
+REMEMBERED_RUNS = 1_000_000
 
 _ROOT = 0
 _encodings: dict[tuple[str, str], "ByteBpe"] = {}
@@ -112,6 +112,7 @@ class Transducer:
     def encode(self, data: bytes) -> list[int]:
         if len(self.steps) > REMEMBERED_STEPS:
             self._forget()
+        if len(self.follows) > REMEMBERED_STEPS:
             self.follows.clear()
         out: list[int] = []
         state, steps = 0, self.steps

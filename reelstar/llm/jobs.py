@@ -13,10 +13,10 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.llm import byte_bpe, exact_dedup, packing, token_files
+from reelstar.llm import byte_bpe, exact_dedup, language_id, packing, quality_classifier, quality_rules, token_files
 from reelstar.session import fresh_folder
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -65,3 +65,38 @@ def write_tokens(spark: SparkSession, root: str) -> DataFrame:
     folder = fresh_folder(spark, "tokens")
     files = token_files.write_token_files(_documents(spark, root), folder, _tokenizer(WORD_TOKENIZER))
     return token_files.read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _remainder(divisor: int) -> Column:
+    """Which of ``divisor`` folds a document belongs to, by the checksum of its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(divisor))
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from the labels of four folds in five."""
+    docs = _documents(spark, root).select("doc_id", "text", (_remainder(5) == 0).alias("held_out"))
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality")
+    model = quality_classifier.fit(docs.where("not held_out").join(labels, "doc_id"))
+    scored = quality_classifier.score(docs, model)
+    return scored.select(
+        "doc_id",
+        (_remainder(5) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def judge_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of every document and whether it passes the quality rules."""
+    statistics = quality_rules.text_statistics(_documents(spark, root), by=("lang", "source"))
+    judged = quality_rules.judge(statistics)
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def identify_language(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three folds in four."""
+    docs = _documents(spark, root)
+    profiles = language_id.fit_profiles(docs.where(_remainder(4) != 2))
+    found = language_id.identify(docs, profiles)
+    return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score", "margin")

@@ -60,6 +60,11 @@ def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     return mix((total[ends] - total[starts]) * _power(len(values) + 1, True)[starts])
 
 
+def range_hashes_of_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes."""
+    return _range_hashes(_BYTE[data], starts, ends)
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``limit`` bytes of text; a longer text stands alone."""
     if not len(texts):
@@ -75,12 +80,17 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
 
 
 class Words(NamedTuple):
-    """Words of several texts: text i has the words first[i] to first[i + 1]."""
+    """Words of several texts.
+
+    Text i has the words first[i] to first[i + 1] and the bytes offsets[i] to
+    offsets[i + 1].
+    """
 
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    offsets: np.ndarray
 
     def hashes(self, fold_case: bool = False) -> np.ndarray:
         """A 64-bit hash of every word, with A-Z read as a-z if ``fold_case``."""
@@ -107,7 +117,7 @@ def split_words(texts: pa.Array) -> Words:
     after[:-1] = inside[1:]
     after[begins[begins > 0] - 1] = False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    return Words(data, starts, ends, np.searchsorted(starts, offsets))
+    return Words(data, starts, ends, np.searchsorted(starts, offsets), offsets)
 
 
 def window_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
