@@ -16,7 +16,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.llm import byte_bpe, exact_dedup, language_id, packing, quality_classifier, quality_rules, token_files
+from reelstar.llm import (
+    byte_bpe,
+    exact_dedup,
+    html_extraction,
+    language_id,
+    packing,
+    quality_classifier,
+    quality_rules,
+    substring_dedup,
+    token_files,
+)
 from reelstar.session import fresh_folder
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -100,3 +110,21 @@ def identify_language(spark: SparkSession, root: str) -> DataFrame:
     profiles = language_id.fit_profiles(docs.where(_remainder(4) != 2))
     found = language_id.identify(docs, profiles)
     return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score", "margin")
+
+
+def cut_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier."""
+    cleaned = substring_dedup.remove_repeats(_documents(spark, root).select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cleaned.select(
+        "doc_id",
+        F.col("repeat_words").alias("n_words"),
+        F.col("repeat_removed").alias("n_removed"),
+        F.sha2(words, 256).alias("kept_sha256"),
+    )
+
+
+def extract_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    texts = html_extraction.extract_text(spark.read.parquet(f"{root}/pages.parquet"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
