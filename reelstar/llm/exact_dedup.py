@@ -41,7 +41,7 @@ def _repeat_test(hashes: DataFrame):
 
     @F.pandas_udf("boolean")
     def repeated(values: pd.Series) -> pd.Series:
-        return pd.Series(may_repeat(bits.value, values.to_numpy().view(np.uint64)))
+        return pd.Series(may_repeat(bits.value[0], values.to_numpy().view(np.uint64)))
 
     return repeated
 

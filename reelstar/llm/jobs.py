@@ -21,6 +21,7 @@ from reelstar.llm import (
     exact_dedup,
     html_extraction,
     language_id,
+    ngram_join,
     packing,
     quality_classifier,
     quality_rules,
@@ -128,3 +129,9 @@ def extract_pages(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page and its length."""
     texts = html_extraction.extract_text(spark.read.parquet(f"{root}/pages.parquet"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def group_similar(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of texts that share 85% of their four-word shingles."""
+    groups = ngram_join.similar_groups(_documents(spark, root), size=4, percent=85)
+    return groups.withColumnRenamed("n_ngrams", "n_shingles")

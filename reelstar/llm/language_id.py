@@ -24,6 +24,9 @@ UNDETERMINED = "und"
 PROFILE_SIZE = 400
 FIT_CHARACTERS = 2_000_000
 
+#: Texts in no known language share few n-grams with any profile and score lower.
+LEAST_SCORE = 0.25
+
 _CHUNK = 1 << 20
 _letters: list[np.ndarray] = []
 
@@ -170,3 +173,19 @@ def identify(docs: DataFrame, profiles: Profiles, key: str = "doc_id", text: str
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     schema = f"key {kind}, lang_pred string, score double, margin double"
     return rows.mapInArrow(predict, schema).withColumnRenamed("key", key)
+
+
+def drop_unidentified(docs: DataFrame, profiles: Profiles, text: str = "text", least: float = LEAST_SCORE) -> DataFrame:
+    """The rows with all their columns whose text resembles a known language.
+
+    Rows go if their text is null, has no letter, or scores under ``least``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+    place = docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            far = [shared.value.distances(document.as_py() or "") for document in batch.column(place)]
+            yield batch.filter(pa.array([x is not None and 1 - x.min() >= least for x in far], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -53,7 +53,7 @@ def _power(n: int, inverse: bool) -> np.ndarray:
     return have[:n]
 
 
-def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hash of each range of values, the same wherever the range lies."""
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _power(len(values), False), out=total[1:])
@@ -62,7 +62,7 @@ def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
 
 def range_hashes_of_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each range of bytes."""
-    return _range_hashes(_BYTE[data], starts, ends)
+    return range_hashes(_BYTE[data], starts, ends)
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
@@ -95,7 +95,7 @@ class Words(NamedTuple):
     def hashes(self, fold_case: bool = False) -> np.ndarray:
         """A 64-bit hash of every word, with A-Z read as a-z if ``fold_case``."""
         table = _LOWER if fold_case else _BYTE
-        return _range_hashes(table[self.data], self.starts, self.ends)
+        return range_hashes(table[self.data], self.starts, self.ends)
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
@@ -124,4 +124,4 @@ def window_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
     """Hash of every window of ``size`` words inside one text, and its first word."""
     left = np.repeat(first[1:], np.diff(first)) - np.arange(len(hashes))
     at = np.flatnonzero(left >= size)
-    return _range_hashes(hashes, at, at + size), at
+    return range_hashes(hashes, at, at + size), at
