@@ -10,9 +10,10 @@ windows are compared by their hashes instead, in three passes over the texts:
 1. Each window has an anchor, its smallest hash of ``ANCHOR`` words.  Equal
    windows have equal anchors, and neighbouring windows mostly share theirs,
    so a filter of fixed size learns from few values which may be repeated.
-2. Windows with such an anchor are compared.  A task answers for the windows
-   that it has seen before and sends only the first of each kind, so a passage
-   that a third of all documents share arrives once from each task.
+2. Windows with such an anchor meet at the anchor and are compared.  A task
+   answers for the windows that it has seen before and sends only the first of
+   each kind, so a passage that a third of all documents share arrives once
+   from each task.
 3. The found spans go back to their documents and are cut out.
 """
 
@@ -21,14 +22,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.llm.repeat_filter import may_repeat, repeat_filter
 from reelstar.llm.words import Words, mix, split_words, text_slices, window_hashes
-from reelstar.session import fresh_folder
 
 WINDOW = 20
 ANCHOR = 8
@@ -83,12 +83,83 @@ def _anchors(size: int):
     return find
 
 
-def _runs(positions: np.ndarray, size: int) -> np.ndarray:
-    """Spans of words, as starts and ends in turn, that windows at the sorted positions cover."""
-    gap = np.flatnonzero(np.diff(positions) > size)
-    starts = positions[np.concatenate(([0], gap + 1))]
-    ends = positions[np.concatenate((gap, [len(positions) - 1]))] + size
-    return np.stack((starts, ends), 1).ravel()
+def _stretches(rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of each stretch of neighbouring places in one row."""
+    new = np.ones(len(places), bool)
+    new[1:] = (rows[1:] != rows[:-1]) | (places[1:] != places[:-1] + 1)
+    first = np.flatnonzero(new)
+    return first, np.concatenate((first[1:], [len(places)]))[: len(first)] - 1
+
+
+_ENTRY_SCHEMA = "anchor long, key long, place int, span int, windows binary"
+
+
+def _entries(anchors, keys, places, spans, windows: list[bytes]) -> pa.RecordBatch:
+    columns = [pa.array(anchors, pa.int64()), pa.array(keys), pa.array(places.astype(np.int32)), pa.array(spans.astype(np.int32))]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(windows, pa.binary())], ["anchor", "key", "place", "span", "windows"])
+
+
+def _local_entries(anchors, windows, keys, places, size: int) -> Iterator[pa.RecordBatch]:
+    """What one task knows of its candidate windows, given in the order of its texts.
+
+    Neighbouring windows that are the first of their kind here become one entry
+    with their hashes.  Others are repeats already: their entries have a span
+    of words and no hashes, and are dealt by document.
+    """
+    order = np.lexsort((places, keys, windows))
+    first = np.ones(len(windows), bool)
+    first[order[1:]] = windows[order[1:]] != windows[order[:-1]]
+    for at in (np.flatnonzero(first), np.flatnonzero(~first)):
+        owner = anchors[at] if first[at].any() else keys[at]
+        lows, highs = _stretches(owner if first[at].any() else keys[at], places[at])
+        for low in range(0, len(lows), 1 << 14):
+            some, last = at[lows[low : low + (1 << 14)]], at[highs[low : low + (1 << 14)]]
+            if first[at[0]]:
+                ends = zip(lows[low : low + (1 << 14)].tolist(), highs[low : low + (1 << 14)].tolist())
+                packed = [windows[at[i : j + 1]].tobytes() for i, j in ends]
+                yield _entries(_anchor_values(anchors[some]).view(np.int64), keys[some], places[some], np.zeros(len(some)), packed)
+            else:
+                yield _entries(keys[some], keys[some], places[some], places[last] - places[some] + size, [b""] * len(some))
+
+
+def _resolve(size: int):
+    """Spans of repeated words from entries sorted by anchor, key and place.
+
+    In that order the first window of its kind is the earliest.  Only the
+    windows of the anchor at hand are remembered from one batch to the next.
+    """
+
+    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        anchor, seen = None, np.zeros(0, np.uint64)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            anchors, keys, places, spans = (batch.column(i).to_numpy() for i in range(4))
+            counts = np.asarray(pa.compute.binary_length(batch["windows"])) // 8
+            windows = np.frombuffer(b"".join(batch["windows"].to_pylist()), np.uint64)
+            row = np.repeat(np.arange(len(keys)), counts)
+            place = places[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            later = np.ones(len(windows), bool)
+            later[np.unique(windows, return_index=True)[1]] = False
+            if anchors[0] == anchor:
+                later |= np.isin(windows, seen)
+            else:
+                seen = seen[:0]
+            last = windows[anchors[row] == anchors[-1]]
+            seen = np.unique(np.concatenate((seen, last))) if anchors[-1] == anchor else np.unique(last)
+            anchor = anchors[-1]
+            low, high = _stretches(row[later], place[later])
+            known = spans > 0
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate((keys[known], keys[row[later][low]]))),
+                    pa.array(np.concatenate((places[known], place[later][low])).astype(np.int32)),
+                    pa.array(np.concatenate(((places + spans)[known], place[later][high] + size)).astype(np.int32)),
+                ],
+                ["key", "first", "end"],
+            )
+
+    return resolve
 
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = WINDOW) -> DataFrame:
@@ -99,55 +170,32 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     are whole numbers; a null key counts as -2**63.  Rows that share a key are
     read as one document's, in any order.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.coalesce(docs[key].cast("long"), F.lit(-(1 << 63))).alias("key"), docs[text].alias("text"))
     bits = repeat_filter(rows.select("text"), _anchors(size))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
             keys = batch["key"].to_numpy()
             for low, high in text_slices(batch["text"]):
                 words = split_words(batch["text"].slice(low, high - low))
                 windows, anchors, at = _windows(words, size)
-                keep = may_repeat(bits.value, _anchor_values(anchors))
-                windows, at = windows[keep], at[keep]
-                text_of = np.searchsorted(words.first, at, "right") - 1
-                held.append((windows, keys[low:high][text_of], at - words.first[text_of]))
-        if not held:
-            return
-        windows, keys, places = (np.concatenate(x) for x in zip(*held))
-        held.clear()
-        order = np.lexsort((places, keys, windows))
-        windows, keys, places = windows[order], keys[order], places[order]
-        first = np.ones(len(windows), bool)
-        first[1:] = windows[1:] != windows[:-1]
-        for at in range(0, len(windows), 1 << 16):
-            some = slice(at, at + (1 << 16))
-            new = first[some]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(windows[some].view(np.int64), mask=~new),
-                    pa.array(keys[some]),
-                    pa.array(places[some].astype(np.int32)),
-                ],
-                ["window", "key", "place"],
-            )
-
-    folder = fresh_folder(spark, "windows")
-    rows.mapInArrow(compare, "window long, key long, place int").write.parquet(folder)
-    seen = spark.read.parquet(folder)
-    sent = seen.where("window is not null")
-    earliest = sent.groupBy("window").agg(F.min(F.struct("key", "place")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = sent.join(earliest, "window").where(F.struct("key", "place") > F.col("first"))
-    covered = seen.where("window is null").select("key", "place").unionByName(later.select("key", "place"))
-
-    @F.pandas_udf("array<int>")
-    def spans(places: pd.Series) -> pd.Series:
-        return places.map(lambda x: _runs(np.unique(x), size).astype(np.int32))
-
-    found = covered.groupBy("key").agg(F.collect_list("place").alias("places"))  # at most one document's words
-    return found.select(F.nullif("key", F.lit(-(1 << 63))).alias(key), spans("places").alias("spans"))
+                keep = may_repeat(bits.value[0], _anchor_values(anchors))
+                text_of = np.searchsorted(words.first, at[keep], "right") - 1
+                held.append((anchors[keep], windows[keep], keys[low:high][text_of], at[keep] - words.first[text_of]))
+        if sum(len(x[0]) for x in held):
+            columns = [np.concatenate(x) for x in zip(*held)]
+            held.clear()
+            yield from _local_entries(*columns, size)
+
+    found = (
+        rows.mapInArrow(compare, _ENTRY_SCHEMA)
+        .repartition("anchor")
+        .sortWithinPartitions("anchor", "key", "place")
+        .mapInArrow(_resolve(size), "key long, first int, end int")
+    )
+    spans = found.groupBy("key").agg(F.flatten(F.collect_list(F.array("first", "end"))).alias("spans"))  # one document's
+    return spans.select(F.nullif("key", F.lit(-(1 << 63))).alias(key), "spans")
 
 
 def cut_words(words: Words, row: int, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
