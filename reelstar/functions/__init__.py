@@ -14,6 +14,7 @@ from reelstar.functions.scalars import (
     mean_of_sums,
     parse_money,
     text_to_type,
+    trimmed,
 )
 
 __all__ = [
@@ -25,4 +26,5 @@ __all__ = [
     "mean_of_sums",
     "parse_money",
     "text_to_type",
+    "trimmed",
 ]

@@ -10,14 +10,19 @@ from reelstar.schemas import Column as ColumnSpec
 # Text forms accepted for each declared type.  Integers are an optional minus
 # sign and ASCII digits; dates are exactly yyyy-MM-dd; decimals allow a sign,
 # a fraction and an exponent.
-INT_PATTERN = r"^-?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INT_PATTERN = r"^-?[0-9]+\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Characters removed from a gross income before it is read as a number.
 MONEY_NOISE = "[$,]"
 
 
+def trimmed(text: Column) -> Column:
+    """Text without leading and trailing white space of any kind."""
+    return F.regexp_replace(text, r"^\s+|\s+\z", "")
+
+
 def date_key(d: Column) -> Column:
     """Date as the eight-digit integer yyyymmdd (2018-12-31 -> 20181231)."""
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
@@ -35,7 +40,7 @@ def parse_money(text: Column) -> Column:
     a signed decimal number (exponent allowed) that fits decimal(18,2) after
     rounding half away from zero.  Other currency markers give NULL.
     """
-    cleaned = F.trim(F.regexp_replace(text, MONEY_NOISE, ""))
+    cleaned = trimmed(F.regexp_replace(text, MONEY_NOISE, ""))
     return F.when(cleaned.rlike(DECIMAL_PATTERN), cleaned.try_cast("decimal(18,2)"))
 
 
@@ -66,7 +71,7 @@ def text_to_type(raw: Column, spec: ColumnSpec) -> Column:
             F.try_to_date(raw, "yyyy-MM-dd"),
         )
     if isinstance(t, T.DecimalType):
-        return F.when(F.trim(raw).rlike(DECIMAL_PATTERN), F.trim(raw).try_cast(t))
+        return F.when(trimmed(raw).rlike(DECIMAL_PATTERN), trimmed(raw).try_cast(t))
     raise ValueError(f"no text conversion for {spec.type}")
 
 

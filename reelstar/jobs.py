@@ -10,17 +10,18 @@ under ``out`` when given, and return what they wrote, read back.
 from __future__ import annotations
 
 import uuid
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstar.plans import approx, audits, diagnostics, reports, warehouse
 from reelstar.plans import star as star_plan
-from reelstar.schemas import DIM_PERSON, INPUTS
+from reelstar.schemas import DIM_PERSON, LOAD_POLICY, TOLERANT, staging_name
 from reelstar.session import fresh_folder
 from reelstar.sources import loading
-from reelstar.sources.landing import read_landing, write_landing
-from reelstar.sources.tables import PARQUET, Inputs, read_inputs, staged
+from reelstar.sources.landing import new_null_token, read_landing, write_landing
+from reelstar.sources.tables import PARQUET, Inputs, LoadedInputs, read_inputs, staged
 
 
 class Catalogue:
@@ -29,7 +30,7 @@ class Catalogue:
     def __init__(self, spark: SparkSession, root: str, fmt: str = PARQUET):
         self.spark = spark
         self.delivered: Inputs = read_inputs(spark, root, fmt)
-        self.loaded: Inputs = staged(self.delivered)
+        self.loaded: LoadedInputs = staged(self.delivered)
 
     @cached_property
     def dim_time(self) -> DataFrame:
@@ -68,142 +69,171 @@ class Catalogue:
         x = self.loaded
         return star_plan.fact_rows(x.film, x.film_director, x.film_role, x.film_genre, x.film_rating)
 
+    @cached_property
+    def written_fact(self) -> DataFrame:
+        """The fact, written once and read back, for jobs that use it more than once."""
+        folder = fresh_folder(self.spark, "fact")
+        self.fact_movies.write.parquet(folder)
+        return self.spark.read.parquet(folder)
+
     @property
     def star(self) -> star_plan.Star:
         return star_plan.Star(
-            self.dim_time, self.dim_movie, self.dim_person, self.dim_genre, self.dim_location, self.fact_movies
+            self.dim_time, self.dim_movie, self.dim_person, self.dim_genre, self.dim_location, self.written_fact
         )
 
 
+class WrittenStar:
+    """The star tables that a refresh has written, for reports without a rebuild."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        for name, table in warehouse.star_tables(spark, database).items():
+            setattr(self, name, table)
+        self.fact_rows = self.fact_movies
+
+
+def _star(spark: SparkSession, root: str | None, database: str | None) -> Catalogue | WrittenStar:
+    """The written star of ``database`` if one is named, else one built from the inputs."""
+    return WrittenStar(spark, database) if database else Catalogue(spark, root)
+
+
 def _database() -> str:
     return f"reelstar_{uuid.uuid4().hex[:12]}"
 
 
-# Star tables.
+def _write_star_table(spark: SparkSession, name: str, rows: DataFrame, out: str | None) -> DataFrame:
+    database = _database()
+    warehouse.create_namespace(spark, database, out or fresh_folder(spark, name))
+    warehouse.declare_tables(spark, database, (name,))
+    warehouse.write_table(rows, database, name)
+    return spark.table(f"{database}.{name}")
 
-def dim_time(spark, root):
-    return Catalogue(spark, root).dim_time
 
+# Star tables: each job writes its table and returns it read back.
 
-def dim_movie(spark, root):
-    return Catalogue(spark, root).dim_movie
+def dim_time(spark, root, out=None):
+    return _write_star_table(spark, "dim_time", Catalogue(spark, root).dim_time, out)
 
 
-def dim_person(spark, root):
-    return Catalogue(spark, root).dim_person
+def dim_movie(spark, root, out=None):
+    return _write_star_table(spark, "dim_movie", Catalogue(spark, root).dim_movie, out)
 
 
-def dim_genre(spark, root):
-    return Catalogue(spark, root).dim_genre
+def dim_person(spark, root, out=None):
+    return _write_star_table(spark, "dim_person", Catalogue(spark, root).dim_person, out)
 
 
-def dim_location(spark, root):
-    return Catalogue(spark, root).dim_location
+def dim_genre(spark, root, out=None):
+    return _write_star_table(spark, "dim_genre", Catalogue(spark, root).dim_genre, out)
 
 
-def fact_movies(spark, root):
-    return Catalogue(spark, root).fact_movies
+def dim_location(spark, root, out=None):
+    return _write_star_table(spark, "dim_location", Catalogue(spark, root).dim_location, out)
 
 
-# Reports.
+def fact_movies(spark, root, out=None):
+    return _write_star_table(spark, "fact_movies", Catalogue(spark, root).fact_movies, out)
 
-def top_movies(spark, root):
-    c = Catalogue(spark, root)
+
+# Reports.  With the database of a written star they read its tables and need no inputs.
+
+def top_movies(spark, root, database=None):
+    c = _star(spark, root, database)
     return reports.top_movies(c.fact_rows, c.dim_movie)
 
 
-def top_movies_nulls_first(spark, root):
-    c = Catalogue(spark, root)
+def top_movies_nulls_first(spark, root, database=None):
+    c = _star(spark, root, database)
     return reports.top_movies(c.fact_rows, c.dim_movie, nulls="first")
 
 
-def prolific_people(spark, root):
-    c = Catalogue(spark, root)
+def prolific_people(spark, root, database=None):
+    c = _star(spark, root, database)
     return reports.prolific_people(c.fact_rows, c.dim_person)
 
 
-def people_film_counts(spark, root):
-    c = Catalogue(spark, root)
+def people_film_counts(spark, root, database=None):
+    c = _star(spark, root, database)
     return reports.people_film_counts(c.fact_rows, c.dim_person)
 
 
-def top_genres(spark, root):
-    c = Catalogue(spark, root)
+def top_genres(spark, root, database=None):
+    c = _star(spark, root, database)
     return reports.top_genres(c.fact_rows, c.dim_genre)
 
 
-def top_genres_nulls_first(spark, root):
-    c = Catalogue(spark, root)
+def top_genres_nulls_first(spark, root, database=None):
+    c = _star(spark, root, database)
     return reports.top_genres(c.fact_rows, c.dim_genre, nulls="first")
 
 
-def rating_distribution(spark, root):
-    return reports.rating_distribution(Catalogue(spark, root).fact_rows)
+def rating_distribution(spark, root, database=None):
+    return reports.rating_distribution(_star(spark, root, database).fact_rows)
 
 
-def duration_distribution(spark, root):
-    return reports.duration_distribution(Catalogue(spark, root).dim_movie)
+def duration_distribution(spark, root, database=None):
+    return reports.duration_distribution(_star(spark, root, database).dim_movie)
 
 
-def company_performance(spark, root):
-    c = Catalogue(spark, root)
+def company_performance(spark, root, database=None):
+    c = _star(spark, root, database)
     return reports.company_performance(c.fact_rows, c.dim_movie)
 
 
-def company_performance_nulls_first(spark, root):
-    c = Catalogue(spark, root)
+def company_performance_nulls_first(spark, root, database=None):
+    c = _star(spark, root, database)
     return reports.company_performance(c.fact_rows, c.dim_movie, nulls="first")
 
 
-def company_performance_all(spark, root):
-    c = Catalogue(spark, root)
+def company_performance_all(spark, root, database=None):
+    c = _star(spark, root, database)
     return reports.company_performance_all(c.fact_rows, c.dim_movie)
 
 
-def releases_by_month(spark, root):
-    c = Catalogue(spark, root)
+def releases_by_month(spark, root, database=None):
+    c = _star(spark, root, database)
     return reports.releases_by_month(c.fact_rows, c.dim_time)
 
 
-def releases_by_year_month(spark, root):
-    c = Catalogue(spark, root)
+def releases_by_year_month(spark, root, database=None):
+    c = _star(spark, root, database)
     return reports.releases_by_year_month(c.fact_rows, c.dim_time)
 
 
-def language_markets(spark, root):
-    c = Catalogue(spark, root)
+def language_markets(spark, root, database=None):
+    c = _star(spark, root, database)
     return reports.language_markets(c.fact_rows, c.dim_movie)
 
 
-def country_markets(spark, root):
-    c = Catalogue(spark, root)
+def country_markets(spark, root, database=None):
+    c = _star(spark, root, database)
     return reports.country_markets(c.fact_movies, c.dim_location)
 
 
-def director_genre_films(spark, root):
-    c = Catalogue(spark, root)
+def director_genre_films(spark, root, database=None):
+    c = _star(spark, root, database)
     return reports.director_genre_films(c.fact_rows, c.dim_genre)
 
 
 # Approximate reports.
 
-def approx_releases_by_month(spark, root):
-    c = Catalogue(spark, root)
+def approx_releases_by_month(spark, root, database=None):
+    c = _star(spark, root, database)
     return approx.approx_releases_by_month(c.fact_rows, c.dim_time)
 
 
-def approx_language_markets(spark, root):
-    c = Catalogue(spark, root)
+def approx_language_markets(spark, root, database=None):
+    c = _star(spark, root, database)
     return approx.approx_language_markets(c.fact_rows, c.dim_movie)
 
 
-def approx_top_genres(spark, root):
-    c = Catalogue(spark, root)
+def approx_top_genres(spark, root, database=None):
+    c = _star(spark, root, database)
     return approx.approx_top_genres(c.fact_rows, c.dim_genre)
 
 
-def approx_prolific_people(spark, root):
-    c = Catalogue(spark, root)
+def approx_prolific_people(spark, root, database=None):
+    c = _star(spark, root, database)
     return approx.approx_prolific_people(c.fact_rows, c.dim_person)
 
 
@@ -216,7 +246,7 @@ def gross_parse(spark, root):
 def film_coverage(spark, root):
     c = Catalogue(spark, root)
     x = c.loaded
-    return diagnostics.film_coverage(x.film, x.film_director, x.film_role, x.film_genre, x.film_rating, c.fact_movies)
+    return diagnostics.film_coverage(x.film, x.film_director, x.film_role, x.film_genre, x.film_rating)
 
 
 def fact_fanout(spark, root):
@@ -272,7 +302,7 @@ def orphan_audit(spark, root):
 
 def orphan_fact_rows(spark, root):
     c = Catalogue(spark, root)
-    return audits.orphan_fact_rows(c.fact_movies, c.dim_person)
+    return audits.orphan_fact_rows(c.written_fact, c.dim_person)
 
 
 def dimension_name_audit(spark, root):
@@ -293,7 +323,8 @@ def type_audit(spark, root):
 def _load_one(spark: SparkSession, root: str, name: str, out: str | None, table: str | None = None):
     database = _database()
     warehouse.create_namespace(spark, database, out or fresh_folder(spark, f"load-{name}"))
-    warehouse.declare_tables(spark, database)
+    quarantine = (warehouse.QUARANTINE,) if LOAD_POLICY[name] == TOLERANT else ()
+    warehouse.declare_tables(spark, database, (staging_name(name), *quarantine))
     delivered = getattr(read_inputs(spark, root), name)
     loaded = warehouse.load_input(spark, database, name, delivered)
     return spark.table(f"{database}.{table}") if table else loaded
@@ -327,16 +358,54 @@ def load_film_rating(spark, root, out=None):
     return _load_one(spark, root, "film_rating", out)
 
 
-def star_refresh(spark, root, out=None, database=None):
+def star_refresh(spark, root, out=None, database=None, fmt=PARQUET):
+    """Load the inputs, Parquet or CSV by ``fmt``, and write the star; returns its row counts."""
     return warehouse.star_refresh(
-        spark, read_inputs(spark, root), database or _database(), out or fresh_folder(spark, "star")
+        spark, read_inputs(spark, root, fmt), database or _database(), out or fresh_folder(spark, "star")
     )
 
 
+def dashboard_refresh(spark, root):
+    """Write the star once and answer the eight reports from its tables, one row a figure."""
+    database = _database()
+    star_refresh(spark, root, database=database)
+    keys = {
+        top_movies: ["title"],
+        prolific_people: ["name", "role_category"],
+        top_genres: ["genre_name"],
+        rating_distribution: ["rating_bucket"],
+        duration_distribution: ["duration_bucket"],
+        company_performance: ["production_company"],
+        releases_by_month: ["month"],
+        language_markets: ["languages"],
+    }
+    figures = []
+    for report, key in keys.items():
+        rows = report(spark, None, database=database)
+        group = F.array(*(F.col(c).cast("string") for c in key)).alias("group_values")
+        measures = [c for c in rows.columns if c not in key]
+        wide = rows.select(group, *(F.col(c).cast("double").alias(c) for c in measures))
+        figures.append(wide.unpivot("group_values", measures, "measure", "value").select(F.lit(report.__name__).alias("report"), "*"))
+    return reduce(DataFrame.unionByName, figures)
+
+
+def decade_ratings(spark, root, database=None):
+    star = _star(spark, root, database)
+    return reports.decade_ratings(star.fact_rows, star.dim_time)
+
+
+def market_revenue(spark, root):
+    return reports.market_revenue(Catalogue(spark, root).loaded.film)
+
+
+def career_profiles(spark, root):
+    x = Catalogue(spark, root).loaded
+    return reports.career_profiles(x.film, x.film_director, x.film_role, x.film_rating)
+
+
 def export_dim_person_csv(spark, root, out=None):
     """Write dim_person to landing-area CSV and return the rows a strict load reads back."""
     path = out or fresh_folder(spark, "export-dim-person")
-    write_landing(Catalogue(spark, root).dim_person, path)
-    return loading.load_strict(read_landing(spark, path, DIM_PERSON), DIM_PERSON)
-
-
+    token = new_null_token()
+    write_landing(Catalogue(spark, root).dim_person, path, token)
+    return loading.load_strict(read_landing(spark, path, DIM_PERSON, null_token=token), DIM_PERSON)

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from reelstar.functions import mean_of_sums
-from reelstar.operators import NULLS_LAST, ascending, descending, top_k
-from reelstar.plans.reports import _dated_films, _film_figures, genre_key, with_genre_names
+from reelstar.functions import mean
+from reelstar.operators import NULLS_LAST, ascending, descending, lookup, top_k
+from reelstar.plans.reports import genre_key, with_genre_names
 
 PRECISE_RSD = 0.01
 WIDE_RSD = 0.05
@@ -24,18 +24,18 @@ def _estimate(col: str, rsd: float) -> F.Column:
 
 
 def approx_releases_by_month(fact: DataFrame, dim_time: DataFrame, rsd: float = PRECISE_RSD) -> DataFrame:
+    dated = fact.where(F.col("time_id").isNotNull()).select("time_id", "movie_id")
     return (
-        _dated_films(fact, dim_time, "month")
+        dated.join(lookup(dim_time.select("time_id", "month")), "time_id")
         .groupBy("month")
         .agg(_estimate("movie_id", rsd).alias("releases"))
     )
 
 
 def approx_language_markets(fact: DataFrame, dim_movie: DataFrame, rsd: float = PRECISE_RSD) -> DataFrame:
-    films = fact.select("movie_id").distinct()
     languages = dim_movie.where(F.col("languages").isNotNull()).select("movie_id", "languages")
     return (
-        films.join(languages, "movie_id")
+        languages.join(fact.select("movie_id"), "movie_id", "left_semi")
         .groupBy("languages")
         .agg(_estimate("movie_id", rsd).alias("movie_count"))
     )
@@ -45,14 +45,13 @@ def approx_top_genres(
     fact: DataFrame, dim_genre: DataFrame, k: int = 10, nulls: str = NULLS_LAST, rsd: float = PRECISE_RSD
 ) -> DataFrame:
     """Top genres by exact mean rating, with estimated distinct film counts."""
-    per_film = _film_figures(fact, genre_key(fact), "movie_id")
     figures = (
-        with_genre_names(per_film, dim_genre)
+        with_genre_names(fact.select(genre_key(fact), "movie_id", "avg_rating", "total_votes"), dim_genre)
         .groupBy("genre_name")
         .agg(
             _estimate("movie_id", rsd).alias("number_of_movies"),
-            mean_of_sums(F.col("rating_sum"), F.col("rating_n")).alias("average_rating"),
-            F.sum("votes_sum").cast("bigint").alias("total_votes"),
+            mean(F.col("avg_rating")).alias("average_rating"),
+            F.sum("total_votes").cast("bigint").alias("total_votes"),
         )
     )
     return top_k(figures, [descending("average_rating", nulls), ascending("genre_name")], k)
@@ -63,14 +62,13 @@ def approx_prolific_people(fact: DataFrame, dim_person: DataFrame, k: int = 10,
 
     There can be a group per person, so the sketch uses the smaller 5% size.
     """
-    per_film = _film_figures(fact, "person_id", "role_category", "movie_id")
     people = dim_person.select("person_id", "name")
     groups = (
-        per_film.join(people, "person_id")
+        fact.select("person_id", "role_category", "movie_id", "avg_rating").join(people, "person_id")
         .groupBy("name", "role_category")
         .agg(
             _estimate("movie_id", rsd).alias("number_of_movies"),
-            mean_of_sums(F.col("rating_sum"), F.col("rating_n")).alias("average_movie_rating"),
+            mean(F.col("avg_rating")).alias("average_movie_rating"),
         )
     )
     order = [descending("number_of_movies"), ascending("name"), ascending("role_category")]

@@ -22,7 +22,6 @@ def film_coverage(
     film_role: DataFrame,
     film_genre: DataFrame,
     film_rating: DataFrame,
-    fact: DataFrame,
 ) -> DataFrame:
     """Per distinct film id: which bridge rows exist and whether it reaches the fact.
 
@@ -38,12 +37,16 @@ def film_coverage(
         "has_cast": film_role,
         "has_genre": film_genre.where(F.col("genre").isNotNull()),
         "has_rating": film_rating,
-        "in_fact": fact,
+        "_named_director": film_director.where(F.col("name_id").isNotNull()),
+        "_open_director": film_director.where(F.col("name_id").isNull()),
+        "_named_cast": film_role.where(F.col("name_id").isNotNull()),
     }
     out = film.select("id").distinct()
     for flag, df in flags.items():
         out = out.join(present(df, flag), "id", "left")
-    return out.select("id", *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in flags])
+    out = out.select("id", *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in flags])
+    person = F.col("_named_director") | (F.col("_open_director") & F.col("_named_cast"))
+    return out.select("id", "has_director", "has_cast", "has_genre", "has_rating", (F.col("has_cast") & F.col("has_genre") & person).alias("in_fact"))
 
 
 def fact_fanout(fact: DataFrame) -> DataFrame:

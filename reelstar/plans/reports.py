@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from reelstar.functions import bucket, mean_of_sums, parse_money
+from reelstar.functions import bucket, mean_of_sums, parse_money, trimmed
 from reelstar.operators import NULLS_LAST, ascending, descending, lookup, top_k
 
 
@@ -206,3 +206,69 @@ def director_genre_films(fact: DataFrame, dim_genre: DataFrame) -> DataFrame:
         .groupBy("person_id", "genre_name")
         .agg(F.count_distinct("movie_id").cast("bigint").alias("films"))
     )
+
+
+def decade_ratings(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """Distinct films, mean rating and summed votes per release decade; undated rows drop out."""
+    figures = _film_figures(fact.where(F.col("time_id").isNotNull()), "time_id", "movie_id")
+    return (
+        figures.join(lookup(dim_time.select("time_id", "year")), "time_id")
+        .groupBy(bucket(F.col("year"), 10).alias("decade"))
+        .agg(
+            F.count_distinct("movie_id").cast("bigint").alias("number_of_movies"),
+            mean_of_sums(F.col("rating_sum"), F.col("rating_n")).alias("average_rating"),
+            F.sum("votes_sum").cast("bigint").alias("total_votes"),
+        )
+    )
+
+
+def market_revenue(film: DataFrame) -> DataFrame:
+    """Revenue by single language and release month, with totals where either is NULL.
+
+    A film counts once in each row with each of its amounts, whatever number of
+    its languages and repeated rows the row covers.
+    """
+    sold = film.select(
+        "id",
+        F.month("date_published").alias("month"),
+        parse_money(F.col("worlwide_gross_income")).alias("amount"),
+        F.array_distinct(F.transform(F.split("languages", ","), trimmed)).alias("names"),
+    ).where("month is not null and amount is not null")
+    spoken = sold.select("id", "month", "amount", F.explode("names").alias("language")).where("language <> ''")
+    both = F.array(*(F.struct(a.alias("language"), b.alias("month")) for a in (F.col("language"), F.lit(None).cast("string")) for b in (F.col("month"), F.lit(None).cast("int"))))
+    once = spoken.select("id", "amount", F.explode(both).alias("market")).select("market.*", "id", "amount").distinct()
+    films = once.groupBy("language", "month", "id").agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("amounts"))
+    return films.groupBy("language", "month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("films"),
+        F.sum("revenue").cast("decimal(28,2)").alias("total_revenue"),
+        (F.sum("revenue").cast("double") / F.sum("amounts")).alias("average_revenue"),
+    )
+
+
+def career_profiles(film: DataFrame, film_director: DataFrame, film_role: DataFrame, film_rating: DataFrame) -> DataFrame:
+    """Every credited person's films directed and acted in, their dates and mean rating.
+
+    A film's dates and ratings are gathered once before its people join them.
+    """
+
+    def credited(rows: DataFrame, flag: str) -> DataFrame:
+        people = rows.where(F.col("name_id").isNotNull()).select("movie_id", F.col("name_id").alias("person_id")).distinct()
+        return people.select("*", F.lit(int(flag == "director")).alias("directed"), F.lit(int(flag == "cast")).alias("acted"))
+
+    credits = credited(film_director, "director").unionByName(credited(film_role, "cast"))
+    credits = credits.groupBy("movie_id", "person_id").agg(F.max("directed").alias("directed"), F.max("acted").alias("acted"))
+    dates = film.groupBy(F.col("id").alias("movie_id")).agg(F.min("date_published").alias("first"), F.max("date_published").alias("last"))
+    ratings = film_rating.where(F.col("avg_rating").isNotNull()).select("movie_id", "avg_rating").distinct()
+    ratings = ratings.groupBy("movie_id").agg(F.sum("avg_rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_n"))
+    return (
+        credits.join(dates.join(ratings, "movie_id", "left"), "movie_id")
+        .groupBy("person_id")
+        .agg(
+            F.sum("directed").cast("bigint").alias("films_directed"),
+            F.sum("acted").cast("bigint").alias("films_acted"),
+            F.count(F.lit(1)).cast("bigint").alias("films"),
+            F.min("first").alias("first_release"),
+            F.max("last").alias("last_release"),
+            mean_of_sums(F.col("rating_sum"), F.col("rating_n")).alias("average_rating"),
+        )
+    )

@@ -8,13 +8,13 @@ rows, and a film's figures repeat on each of its rows.
 
 Plan shape: every input is first made distinct, so repeated rows collapse in
 the partial aggregate before any shuffle; the cast bridge, the largest input,
-shrinks to its distinct ``(film, category)`` pairs that way.  The deduplicated
-inputs are shuffled once on the film id, all joins after that reuse the same
-partitioning, and the final ``distinct`` needs no shuffle of its own.  Cast
-identities are kept only for films that have a director row without a person.
-A film with more people rows than ``HOT_FILM_ROWS`` is split over several
-join tasks instead of one.  The genre and location lookups are broadcast when
-their size check allows.
+shrinks to its distinct ``(film, category)`` pairs that way.  People are then
+joined by film and split: a film has one split for each ``HOT_FILM_ROWS`` of
+its credits, so nearly every film has one, and no film lands in a single task
+however large it is.  The joins and the final ``distinct`` share that
+partitioning.  Cast identities are kept only for films that have a director row
+without a person.  The genre and location lookups are broadcast when their size
+check allows.
 """
 
 from __future__ import annotations
@@ -93,44 +93,19 @@ NATURAL_FACT_COLUMNS = [
 ]
 
 
-# A film with more (person, category) rows than this is spread over several
-# join tasks: its people are split by a hash of person and category, and its
-# profile rows are repeated once per split.  Every other film joins whole.
-HOT_FILM_ROWS = 1_000_000
+# Credits of one film that a single join task takes.
+HOT_FILM_ROWS = 100_000
 SALT = "_salt"
 
 
-def _hot_films(people: DataFrame, hot_rows: int) -> DataFrame:
-    """``(movie_id, _splits)`` for each film with more than ``hot_rows`` people rows."""
-    per_film = people.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_rows"))
+def _hot_films(credits: DataFrame, hot_rows: int) -> DataFrame:
+    """``(movie_id, _splits)`` for each film with more than ``hot_rows`` credits."""
+    per_film = credits.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_rows"))
     return per_film.where(F.col("_rows") > hot_rows).select(
         "movie_id", F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_splits")
     )
 
 
-def _join_people(people: DataFrame, profile: DataFrame, columns: list[str], hot_rows: int) -> DataFrame:
-    """People rows joined to their film's profile rows, then made distinct.
-
-    Without hot films this is one join on the film id whose partitioning the
-    final ``distinct`` reuses.  With them, the join key is (film, split): the
-    split is a function of the row's own columns, so deduplicating over the
-    columns plus the split removes the same rows and still needs no shuffle.
-    """
-    hot = _hot_films(people, hot_rows)
-    if hot.isEmpty():
-        return people.join(profile, "movie_id").select(*columns).distinct()
-    hot = lookup(hot)
-    splits = F.coalesce(F.col("_splits"), F.lit(1))
-    salted_people = people.join(hot, "movie_id", "left").select(
-        *people.columns, F.pmod(F.xxhash64("person_id", "role_category"), splits).cast("int").alias(SALT)
-    )
-    salted_profile = profile.join(hot, "movie_id", "left").select(
-        *profile.columns, F.explode(F.sequence(F.lit(0), splits - 1)).alias(SALT)
-    )
-    joined = salted_people.join(salted_profile, ["movie_id", SALT])
-    return joined.select(*columns, SALT).distinct().drop(SALT)
-
-
 def _fact(film, film_director, film_role, film_genre, film_rating, genres, locations, columns, hot_rows):
     # Every input is made distinct before it meets the others.  The partial
     # aggregate runs before the shuffle, so a film delivered with many copies
@@ -155,6 +130,21 @@ def _fact(film, film_director, film_role, film_genre, film_rating, genres, locat
     # Everything a film contributes besides its people: genres x ratings.
     profile = films.join(genre_rows, "movie_id").join(ratings, "movie_id", "left")
 
+    # Films with many credits are few: at most one for each hot_rows credits.
+    credits = film_director.select("movie_id").unionAll(film_role.select("movie_id"))
+    hot = F.broadcast(_hot_films(credits, hot_rows))
+    splits = F.coalesce(F.col("_splits"), F.lit(1))
+
+    def dealt(people: DataFrame) -> DataFrame:
+        """People with the split that their own id gives them."""
+        split = F.pmod(F.xxhash64("person_id"), splits).cast("int")
+        return people.join(hot, "movie_id", "left").select(*people.columns, split.alias(SALT))
+
+    def repeated(rows: DataFrame) -> DataFrame:
+        """A film's few other rows, once for each of its splits."""
+        every = F.explode(F.sequence(F.lit(0), splits - 1))
+        return rows.join(hot, "movie_id", "left").select(*rows.columns, every.alias(SALT))
+
     # Each film's (person, category) pairs: its named directors with every
     # cast category, or its cast members where a director row lacks a person.
     # Both branches are joined to the profile together, so it is built once.
@@ -162,15 +152,15 @@ def _fact(film, film_director, film_role, film_genre, film_rating, genres, locat
     named = film_director.where(F.col("name_id").isNotNull()).select(
         "movie_id", F.col("name_id").alias("person_id")
     ).distinct()
-    by_director = named.join(categories, "movie_id")
+    by_director = dealt(named).join(repeated(categories), ["movie_id", SALT])
 
     unnamed_films = film_director.where(F.col("name_id").isNull()).select("movie_id").distinct()
     by_cast = film_role.where(F.col("name_id").isNotNull()).join(
         lookup(unnamed_films), "movie_id", "left_semi"
     ).select("movie_id", F.col("name_id").alias("person_id"), F.col("category").alias("role_category")).distinct()
 
-    people = by_director.unionByName(by_cast)
-    return _join_people(people, profile, columns, hot_rows)
+    people = by_director.unionByName(dealt(by_cast))
+    return people.join(repeated(profile), ["movie_id", SALT]).select(*columns, SALT).distinct().drop(SALT)
 
 
 def fact_movies(

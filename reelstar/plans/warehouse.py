@@ -1,15 +1,19 @@
 """The batch job: namespace, table declarations, loads, star build and staging cleanup.
 
-Tables are Parquet tables at fixed locations under the namespace folder, so a
-rerun (or a restart in a new session) finds the same folders and replaces
-their contents: every write is an overwrite, and no rerun leaves rows twice.
-The star is written in dependency order and the fact reads the written genre
-and location dimensions, so its ids always agree with theirs.  Staging tables
-are emptied and dropped only once all six star tables are written.
+Tables are Parquet tables under the namespace folder.  New rows go to a new
+folder beside a table's old one, and the table changes over only when they are
+complete: a load that fails leaves the earlier rows as they were, and no rerun
+leaves rows twice.  The star is written in dependency order and the fact reads
+the written genre and location dimensions, so its ids always agree with theirs.
+Its tables change over together, once all six are written; then the staging
+tables are dropped.  Earlier versions of the star stay on disk for readers that
+still use them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelstar.plans import star as star_plan
@@ -40,23 +44,35 @@ def _quarantine_ddl() -> str:
     return cols + ", reason string"
 
 
-def declare_tables(spark: SparkSession, database: str) -> list[str]:
-    """Declare the six staging tables, the quarantine and the six star tables, empty."""
-    names = []
-    for name, spec in INPUTS.items():
-        _declare(spark, database, staging_name(name), spec.ddl())
-        names.append(staging_name(name))
-    _declare(spark, database, QUARANTINE, _quarantine_ddl())
-    names.append(QUARANTINE)
-    for name in STAR_ORDER:
-        _declare(spark, database, name, STAR[name].ddl())
-        names.append(name)
+def declare_tables(spark: SparkSession, database: str, only: tuple[str, ...] | None = None) -> list[str]:
+    """Declare the six staging tables, the quarantine and the six star tables, empty, or ``only`` some."""
+    tables = {staging_name(name): spec.ddl() for name, spec in INPUTS.items()}
+    tables |= {QUARANTINE: _quarantine_ddl()} | {name: STAR[name].ddl() for name in STAR_ORDER}
+    names = list(only or tables)
+    for name in names:
+        _declare(spark, database, name, tables[name])
     return names
 
 
-def write_table(df: DataFrame, database: str, name: str, columns: list[str]) -> None:
-    """Replace a declared table's rows with ``df``'s, binding columns by position."""
-    df.select(*columns).write.insertInto(f"{database}.{name}", overwrite=True)
+def write_version(df: DataFrame, database: str, name: str) -> str:
+    """Write rows for a declared table to a new folder; the table does not change yet."""
+    spark = df.sparkSession
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spark.table(f"{database}.{name}").schema]
+    folder = f"{_location(spark, database)}/{name}-{uuid.uuid4().hex}"
+    df.select(*columns).write.parquet(folder)
+    return folder
+
+
+def change_over(spark: SparkSession, database: str, name: str, folder: str) -> None:
+    """Make a written folder the table's rows."""
+    spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{folder}'")
+
+
+def write_table(df: DataFrame, database: str, name: str) -> str:
+    """Replace a declared table's rows with ``df``'s once they are written; returns their folder."""
+    folder = write_version(df, database, name)
+    change_over(df.sparkSession, database, name, folder)
+    return folder
 
 
 def load_input(
@@ -65,19 +81,15 @@ def load_input(
     """Load one delivered input into its staging table under its policy; returns the table."""
     spec = INPUTS[name]
     if LOAD_POLICY[name] == TOLERANT:
-        write_table(loading.rejects(delivered, spec), database, QUARANTINE, [*spec.column_names, "reason"])
-    write_table(loading.load(delivered, spec), database, staging_name(name), spec.column_names)
+        write_table(loading.rejects(delivered, spec), database, QUARANTINE)
+    write_table(loading.load(delivered, spec), database, staging_name(name))
     return spark.table(f"{database}.{staging_name(name)}")
 
 
 def drop_staging(spark: SparkSession, database: str) -> None:
-    """Empty and drop the staging tables; absent tables are not an error."""
-    for name, spec in INPUTS.items():
-        table = f"{database}.{staging_name(name)}"
-        if spark.catalog.tableExists(table):
-            empty = spark.createDataFrame([], spec.schema)
-            write_table(empty, database, staging_name(name), spec.column_names)
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    """Drop the staging tables; absent tables are not an error."""
+    for name in INPUTS:
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{staging_name(name)}")
 
 
 def star_tables(spark: SparkSession, database: str) -> star_plan.Star:
@@ -92,21 +104,26 @@ def star_refresh(spark: SparkSession, delivered: Inputs, database: str, location
         **{name: load_input(spark, database, name, df) for name, df in delivered.items()}
     )
 
-    write_table(star_plan.dim_time(loaded.film), database, "dim_time", STAR["dim_time"].column_names)
-    write_table(star_plan.dim_movie(loaded.film), database, "dim_movie", STAR["dim_movie"].column_names)
-    write_table(star_plan.dim_person(loaded.person), database, "dim_person", STAR["dim_person"].column_names)
-    write_table(star_plan.dim_genre(loaded.film_genre), database, "dim_genre", STAR["dim_genre"].column_names)
-    write_table(star_plan.dim_location(loaded.film), database, "dim_location", STAR["dim_location"].column_names)
+    dimensions = {
+        "dim_time": star_plan.dim_time(loaded.film),
+        "dim_movie": star_plan.dim_movie(loaded.film),
+        "dim_person": star_plan.dim_person(loaded.person),
+        "dim_genre": star_plan.dim_genre(loaded.film_genre),
+        "dim_location": star_plan.dim_location(loaded.film),
+    }
+    written = {name: write_version(df, database, name) for name, df in dimensions.items()}
     fact = star_plan.fact_movies(
         loaded.film,
         loaded.film_director,
         loaded.film_role,
         loaded.film_genre,
         loaded.film_rating,
-        spark.table(f"{database}.dim_genre"),
-        spark.table(f"{database}.dim_location"),
+        spark.read.parquet(written["dim_genre"]),
+        spark.read.parquet(written["dim_location"]),
     )
-    write_table(fact, database, "fact_movies", STAR["fact_movies"].column_names)
+    written["fact_movies"] = write_version(fact, database, "fact_movies")
+    for name, folder in written.items():
+        change_over(spark, database, name, folder)
 
     drop_staging(spark, database)
     return row_counts(spark, database)

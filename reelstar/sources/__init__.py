@@ -3,12 +3,12 @@
 from reelstar.sources.landing import read_landing, write_landing
 from reelstar.sources.loading import (
     LoadError,
+    accepted,
     load,
     load_ragged,
     load_strict,
     load_tolerant,
     rejects,
-    typed,
 )
 from reelstar.sources.tables import CSV, PARQUET, Inputs, read_inputs, staged
 
@@ -17,6 +17,7 @@ __all__ = [
     "PARQUET",
     "Inputs",
     "LoadError",
+    "accepted",
     "load",
     "load_ragged",
     "load_strict",
@@ -25,6 +26,5 @@ __all__ = [
     "read_landing",
     "rejects",
     "staged",
-    "typed",
     "write_landing",
 ]

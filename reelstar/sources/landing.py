@@ -13,6 +13,8 @@ which reads each file in one task; deliveries without them can turn it off.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstar.schemas import TableSpec
@@ -59,11 +61,18 @@ def read_landing(
     )
 
 
+def new_null_token() -> str:
+    """A NULL token for one export, which no text of the table can equal."""
+    return f"{NULL_TOKEN}{uuid.uuid4().hex}"
+
+
 def write_landing(df: DataFrame, path: str, null_token: str = NULL_TOKEN) -> None:
     """Write a table as CSV part files in the landing dialect, replacing ``path``.
 
     Empty strings are written as ``""`` and NULLs as the NULL token, so the two
-    stay apart; leading and trailing white space is written as is.
+    stay apart; leading and trailing white space is written as is.  A text that
+    equals the token reads back as NULL: pass :func:`new_null_token` here and to
+    :func:`read_landing` where every text must survive.
     """
     (
         df.write.mode("overwrite")

@@ -108,12 +108,19 @@ def load(df: DataFrame, spec: TableSpec, policy: str | None = None) -> DataFrame
     raise ValueError(f"unknown load policy {policy}")
 
 
-def typed(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows converted to the declared types without the strict guard.
+def accepted(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows as the input's load leaves them, for queries that write no staging table.
 
-    For reading inputs that a strict load has already accepted: it reads only
-    the columns a query needs, where the guard would read them all.
+    A strict or ragged input is checked in one pass over all its columns, and a
+    bad value raises :class:`LoadError`.  The rows returned are only typed, so
+    a query still reads just the columns that it needs.
     """
+    policy = LOAD_POLICY[spec.name]
+    if policy == TOLERANT:
+        return load_tolerant(df, spec)
+    bad = df.select(check(df, spec, count_fields=policy == STRICT).problem.alias("problem")).where("problem is not null").first()
+    if bad:
+        raise LoadError(f"strict load of {spec.name}: bad value in column {bad.problem}")
     cols = []
     for name in spec.column_names:
         _, value = typed_value(df, name, spec)

@@ -6,7 +6,7 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstar.schemas import INPUTS, TOLERANT, LOAD_POLICY
+from reelstar.schemas import INPUTS, TableSpec
 from reelstar.sources import loading
 from reelstar.sources.landing import read_landing
 
@@ -28,6 +28,31 @@ class Inputs:
         return [(f.name, getattr(self, f.name)) for f in fields(self)]
 
 
+class LoadedInputs:
+    """The inputs as their loads leave them, each checked when it is first used."""
+
+    def __init__(self, delivered: Inputs):
+        self._delivered = delivered
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in INPUTS:
+            raise AttributeError(name)
+        loaded = loading.accepted(getattr(self._delivered, name), INPUTS[name])
+        setattr(self, name, loaded)
+        return loaded
+
+    def items(self):
+        return [(name, getattr(self, name)) for name, _ in self._delivered.items()]
+
+
+def _declared(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """The declared columns of a delivery; one that lacks any is refused."""
+    missing = [c for c in spec.column_names if c not in df.columns]
+    if missing:
+        raise loading.LoadError(f"{spec.name} lacks the columns {', '.join(missing)}")
+    return df.select(*spec.column_names)
+
+
 def read_inputs(spark: SparkSession, root: str, fmt: str = PARQUET, multi_line: bool = True) -> Inputs:
     """The delivered inputs under ``root``: ``<name>.parquet`` or ``<name>.csv`` each.
 
@@ -36,7 +61,7 @@ def read_inputs(spark: SparkSession, root: str, fmt: str = PARQUET, multi_line:
     frames = {}
     for name, spec in INPUTS.items():
         if fmt == PARQUET:
-            frames[name] = spark.read.parquet(f"{root}/{name}.parquet")
+            frames[name] = _declared(spark.read.parquet(f"{root}/{name}.parquet"), spec)
         elif fmt == CSV:
             frames[name] = read_landing(spark, f"{root}/{name}.csv", spec, multi_line=multi_line)
         else:
@@ -44,19 +69,6 @@ def read_inputs(spark: SparkSession, root: str, fmt: str = PARQUET, multi_line:
     return Inputs(**frames)
 
 
-def staged(delivered: Inputs, validate: bool = False) -> Inputs:
-    """The inputs as their loads leave them.
-
-    The tolerant load always applies, as it decides which person rows exist.
-    With ``validate`` the strict and ragged loads also guard every value;
-    without it their rows are only typed, for queries over inputs that have
-    already passed their load (the guard changes no row, it only fails).
-    """
-    frames = {}
-    for name, df in delivered.items():
-        spec = INPUTS[name]
-        if validate or LOAD_POLICY[name] == TOLERANT:
-            frames[name] = loading.load(df, spec)
-        else:
-            frames[name] = loading.typed(df, spec)
-    return Inputs(**frames)
+def staged(delivered: Inputs) -> LoadedInputs:
+    """The inputs as their loads leave them: a value that fails its load fails here too."""
+    return LoadedInputs(delivered)

@@ -15,7 +15,7 @@ from reelstar.sources.tables import staged
 
 
 def build(spark, folder, **changes):
-    loaded = staged(catalogue(spark, folder, **changes), validate=True)
+    loaded = staged(catalogue(spark, folder, **changes))
     return loaded, star_plan.build_star(loaded)
 
 
