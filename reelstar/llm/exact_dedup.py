@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstar.llm.repeat_filter import may_repeat, repeat_filter
+from reelstar.llm.repeat_filter import repeat_filter
 from reelstar.session import fresh_folder
 
 
@@ -37,11 +37,11 @@ def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 def _repeat_test(hashes: DataFrame):
     """A function of a hash column: may this hash occur twice among ``hashes``?"""
-    bits = repeat_filter(hashes, _hashes)
+    filled = repeat_filter(hashes, _hashes)
 
     @F.pandas_udf("boolean")
     def repeated(values: pd.Series) -> pd.Series:
-        return pd.Series(may_repeat(bits.value[0], values.to_numpy().view(np.uint64)))
+        return pd.Series(filled.may_repeat(values.to_numpy().view(np.uint64)))
 
     return repeated
 

@@ -10,9 +10,10 @@ overlap: from their sizes, from the n-gram's place in both, and from how the
 n-grams of each fall into hash bins.  Every pair left is verified once.
 
 A group of thousands of similar texts has millions of such pairs.  It is found
-without them: first each set is compared with the smallest and the largest set
-that share an n-gram with it.  After that, only pairs are left whose sets no
-chain of links joins yet, and those are all compared.
+without them: in each of ``ROUNDS`` rounds, sets that share an n-gram are only
+compared with one of them, the one with the fewest n-grams of its own, as the
+original of many altered copies has.  Sets that links join by then need no
+comparison.  All pairs that are left are compared at the end.
 """
 
 from __future__ import annotations
@@ -25,13 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.llm.components import connected_components
-from reelstar.llm.repeat_filter import may_repeat, repeat_filter
+from reelstar.llm.repeat_filter import repeat_filter
 from reelstar.llm.words import mix, range_hashes, split_words, text_slices, window_hashes
 from reelstar.session import fresh_folder
 
 NGRAM = 5
 PERCENT = 80
 BINS = 32
+ROUNDS = 2
 
 #: An n-gram hit this often counts as frequent and comes last.
 _LEVELS = (2, 64)
@@ -100,7 +102,7 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 sets = ngram_sets(batch["text"].slice(low, high - low), size)
                 ends = np.cumsum([len(x) for x in sets])
                 every = np.concatenate(sets)
-                often = sum(may_repeat(bits, every, _PROBES).astype(np.uint8) for bits in filled.value)
+                often = sum(filled.may_repeat(every, level).astype(np.uint8) for level in range(len(_LEVELS)))
                 nodes, prefixes, kept, bins = [], [], [], []
                 for grams, end in zip(sets, ends):
                     node = _set_hash(grams) if len(grams) else None
@@ -136,10 +138,13 @@ def _overlap(n: Column, m: Column, percent: int) -> Column:
 
 
 def _possible(a: str, b: str, percent: int) -> Column:
-    """Whether two prefix entries with ``n`` and ``place`` can belong to similar sets."""
+    """Whether two prefix entries with ``n`` and ``place`` can be the first common n-gram of similar sets.
+
+    All others that the sets share then come after it in both.
+    """
     n, m, i, j = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.place"), F.col(f"{b}.place")
     sizes = (100 * n >= percent * m) & (100 * m >= percent * n)
-    return sizes & (F.least(i, j) + F.least(n - i, m - j) >= _overlap(n, m, percent))
+    return sizes & (F.least(n - i, m - j) >= _overlap(n, m, percent))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -173,31 +178,34 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     found = rows.where("prefix is not null").select("node", "n", "prefix", "grams", "bins")
     found.dropDuplicates(["node"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    last = _prefix_size(F.col("n"), percent) - F.size("prefix")
-    entries = sets.select("node", "n", last.alias("before"), F.posexplode("prefix").alias("at", "gram"))
-    entries = entries.select("gram", "node", "n", (F.col("before") + F.col("at")).alias("place"))
-
-    entry = F.struct("n", "node", "place")
-    hubs = entries.groupBy("gram").agg(F.min(entry).alias("low"), F.max(entry).alias("high")).where("low.node <> high.node")
-    starred = entries.join(hubs, "gram").select(entry.alias("x"), F.explode(F.array("low", "high")).alias("y"))
-    starred = starred.where(F.col("x.node") != F.col("y.node")).where(_possible("x", "y", percent))
-    starred.select(*_pair("x.node", "y.node")).distinct().write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    _verified(pairs, sets, percent).write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
-
-    labels = connected_components(links)
-    labelled = entries.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
-    label = F.col("label")
-    mixed = labelled.groupBy("gram").agg(F.min_by(label, F.struct("n", "node")).alias("main"), (F.min(label) != F.max(label)).alias("open"))
-    rest = labelled.join(mixed.where("open").drop("open"), "gram")
-    apart = (F.col("x.label") != F.col("y.label")) & ((F.col("y.label") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
-    crossing = rest.where("label <> main").alias("x").join(
-        rest.alias("y"), (F.col("x.gram") == F.col("y.gram")) & apart & _possible("x", "y", percent)
-    )
-    untested = crossing.select(*_pair("x.node", "y.node")).distinct().join(pairs, ["a", "b"], "left_anti")
-    _verified(untested, sets, percent).write.parquet(f"{folder}/more-links")
-    labels = connected_components(links.unionByName(spark.read.parquet(f"{folder}/more-links")))
+    own = _prefix_size(F.col("n"), percent) - F.size("prefix")
+    entries = sets.select("node", "n", own.alias("own"), F.posexplode("prefix").alias("at", "gram"))
+    entries = entries.select("gram", "node", "n", "own", (F.col("own") + F.col("at")).alias("place"))
+
+    entry = F.struct("own", "n", "node", "place", "label")
+    label, links, tested = F.col("label"), None, None
+    labelled = entries.withColumn("label", F.col("node"))
+    for step in range(ROUNDS + 1):
+        groups = labelled.groupBy("gram").agg(F.min(entry).alias("main"), (F.min(label) != F.max(label)).alias("open"))
+        rest = labelled.join(groups.where("open").drop("open"), "gram").where(label != F.col("main.label"))
+        if step < ROUNDS:  # compare with the main set, and later with the main one of those outside its group
+            hubs = rest.groupBy("gram").agg(F.min(entry).alias("next")) if step else groups.select("gram", F.col("main").alias("next"))
+            met = rest.select("gram", entry.alias("x"), "main").join(hubs, "gram")
+            met = met.select("x", F.explode(F.array_distinct(F.array("main", "next"))).alias("y"))
+        else:
+            others = labelled.select(F.col("gram").alias("shared"), entry.alias("y"))
+            either = (F.col("y.label") == F.col("main.label")) | (F.col("x.node") < F.col("y.node"))
+            wanted = (F.col("x.label") != F.col("y.label")) & either & _possible("x", "y", percent)
+            met = rest.select("gram", entry.alias("x"), "main").join(others, (F.col("gram") == F.col("shared")) & wanted)
+        met = met.where((F.col("x.label") != F.col("y.label")) & _possible("x", "y", percent))
+        pairs = met.select(*_pair("x.node", "y.node")).distinct()
+        (pairs.join(tested, ["a", "b"], "left_anti") if tested else pairs).write.parquet(f"{folder}/pairs/step={step}")
+        pairs = spark.read.parquet(f"{folder}/pairs/step={step}")
+        _verified(pairs, sets, percent).write.parquet(f"{folder}/links/step={step}")
+        links = spark.read.parquet(f"{folder}/links").select("a", "b")
+        tested = spark.read.parquet(f"{folder}/pairs").select("a", "b")
+        labels = connected_components(links)
+        labelled = entries.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
 
     smallest = rows.where("node is not null").groupBy("node").agg(F.min("key").alias("least"))
     named = smallest.join(labels, "node", "left").select("node", "least", F.coalesce("component", "node").alias("component"))

@@ -12,11 +12,11 @@ users some shuffled rows but never changes their results.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelstar.session import shuffle_partitions
 
@@ -74,17 +74,36 @@ def _count_blocks(levels: tuple[int, ...]):
     return count
 
 
+class RepeatFilter:
+    """The finished filter, sent to the tasks compressed."""
+
+    def __init__(self, spark: SparkSession, bits: np.ndarray, probes: int):
+        self.shape, self.probes = bits.shape, probes
+        self.packed = spark.sparkContext.broadcast(pa.compress(bits.tobytes(), "lz4", asbytes=True))
+
+    @cached_property
+    def bits(self) -> np.ndarray:
+        raw = pa.decompress(self.packed.value, self.shape[0] * self.shape[1], "lz4")
+        return np.frombuffer(raw, np.uint8).reshape(self.shape)
+
+    def may_repeat(self, values: np.ndarray, level: int = 0) -> np.ndarray:
+        """False for values that certainly occur less often than the level."""
+        found = np.ones(len(values), bool)
+        for cells in _cells(values, self.probes):
+            found &= (self.bits[level][cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 == 1
+        return found
+
+
 def repeat_filter(
     rows: DataFrame,
     values: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
     probes: int = 2,
     levels: tuple[int, ...] = (2,),
-) -> Broadcast:
+) -> RepeatFilter:
     """Filter of the unsigned 64-bit values that ``values`` draws from the rows.
 
     ``values`` runs in the tasks.  The filter has one set of bits for each of
-    ``levels``, for values that may occur as often, at most 255 times.  Use
-    :func:`may_repeat` to test values against one of them.
+    ``levels``, for values that may occur as often, at most 255 times.
     """
 
     def hit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,12 +126,4 @@ def repeat_filter(
     bits = np.zeros((len(levels), CELLS // 8), np.uint8)
     for row in blocks.collect():  # at most the filter itself
         bits[:, row.block * BLOCK // 8 : (row.block + 1) * BLOCK // 8] = np.frombuffer(row.hits, np.uint8).reshape(len(levels), -1)
-    return spark.sparkContext.broadcast(bits)
-
-
-def may_repeat(bits: np.ndarray, values: np.ndarray, probes: int = 2) -> np.ndarray:
-    """False for values that certainly occur less often than one level of the filter."""
-    found = np.ones(len(values), bool)
-    for cells in _cells(values, probes):
-        found &= (bits[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 == 1
-    return found
+    return RepeatFilter(spark, bits, probes)

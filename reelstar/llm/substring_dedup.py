@@ -27,7 +27,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstar.llm.repeat_filter import may_repeat, repeat_filter
+from reelstar.llm.repeat_filter import repeat_filter
 from reelstar.llm.words import Words, mix, split_words, text_slices, window_hashes
 
 WINDOW = 20
@@ -171,7 +171,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     read as one document's, in any order.
     """
     rows = docs.select(F.coalesce(docs[key].cast("long"), F.lit(-(1 << 63))).alias("key"), docs[text].alias("text"))
-    bits = repeat_filter(rows.select("text"), _anchors(size))
+    filled = repeat_filter(rows.select("text"), _anchors(size))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
@@ -180,7 +180,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
             for low, high in text_slices(batch["text"]):
                 words = split_words(batch["text"].slice(low, high - low))
                 windows, anchors, at = _windows(words, size)
-                keep = may_repeat(bits.value[0], _anchor_values(anchors))
+                keep = filled.may_repeat(_anchor_values(anchors))
                 text_of = np.searchsorted(words.first, at[keep], "right") - 1
                 held.append((anchors[keep], windows[keep], keys[low:high][text_of], at[keep] - words.first[text_of]))
         if sum(len(x[0]) for x in held):
