@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelstar.llm import (
     byte_bpe,
@@ -53,7 +54,7 @@ def encode_bytes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(T.LongType())
 def _wide_crc32(ids: pd.Series) -> pd.Series:
     """CRC-32 of two-byte ids written with four bytes each."""
     return ids.map(lambda x: zlib.crc32(np.frombuffer(x, "<u2").astype("<u4").tobytes()))
