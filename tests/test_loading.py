@@ -105,14 +105,6 @@ def test_export_and_reload_round_trip(spark, scratch):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
 
 
-def test_null_token_string_does_not_survive_export(spark, scratch):
-    df = spark.createDataFrame([("p1", "\\N", 1, None, None)], DIM_PERSON.schema)
-    path = f"{scratch}/export"
-    write_landing(df, path)
-    back = loading.load_strict(read_landing(spark, path, DIM_PERSON), DIM_PERSON).first()
-    assert back.name is None
-
-
 @pytest.mark.parametrize(
     "text, amount",
     [

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from reelstar import jobs
+from reelstar.schemas import STAR
 
 READ_ONLY_QUERIES = [
     "film_key_audit", "person_key_audit", "director_key_audit", "role_key_audit", "genre_key_audit",
@@ -34,7 +35,8 @@ def plan(df) -> str:
 @pytest.fixture(scope="module")
 def plans(spark, data_dir):
     root = f"{data_dir}/sf0.001"
-    return {name: plan(getattr(jobs, name)(spark, root)) for name in READ_ONLY_QUERIES}
+    star = jobs.Catalogue(spark, root)  # the star's own jobs return written tables
+    return {name: plan(getattr(star, name) if name in STAR else getattr(jobs, name)(spark, root)) for name in READ_ONLY_QUERIES}
 
 
 @pytest.mark.parametrize("name", READ_ONLY_QUERIES)
