@@ -79,7 +79,7 @@ class RepeatFilter:
 
     def __init__(self, spark: SparkSession, bits: np.ndarray, probes: int):
         self.shape, self.probes = bits.shape, probes
-        self.packed = spark.sparkContext.broadcast(pa.compress(bits.tobytes(), "lz4", asbytes=True))
+        self.packed = spark.sparkContext.broadcast(pa.compress(pa.py_buffer(bits), "lz4", asbytes=True))
 
     @cached_property
     def bits(self) -> np.ndarray:
@@ -124,6 +124,6 @@ def repeat_filter(
         .mapInArrow(_count_blocks(levels), _CELLS_SCHEMA)
     )
     bits = np.zeros((len(levels), CELLS // 8), np.uint8)
-    for row in blocks.collect():  # at most the filter itself
+    for row in blocks.toLocalIterator():  # one block's bits at a time
         bits[:, row.block * BLOCK // 8 : (row.block + 1) * BLOCK // 8] = np.frombuffer(row.hits, np.uint8).reshape(len(levels), -1)
     return RepeatFilter(spark, bits, probes)
