@@ -15,7 +15,8 @@ from collections.abc import Iterator
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
+TOGETHER = 100
 END_ID = 1
 
 #: Control characters that ``str.split`` takes for white space, unlike tokenizers.
@@ -39,6 +40,16 @@ class WordEncoder:
             raise ValueError("token ids of this vocabulary need more than two bytes")
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode words in lines of ``TOGETHER``, and cut each line's ids where its words start."""
+        lines = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)]
+        for line, encoded in zip(lines, self.tokenizer.encode_batch([" ".join(x) for x in lines], add_special_tokens=False)):
+            places = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(encoded))
+            starts = np.cumsum([0, *(len(word) + 1 for word in line)])
+            cuts = (2 * np.searchsorted(places, starts)).tolist()
+            ids = np.array(encoded.ids, "<u2").tobytes()
+            self.known.update(zip(line, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text; the texts' distinct words are looked up together."""
         split = [_words(text) for text in texts]
@@ -46,10 +57,8 @@ class WordEncoder:
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = list(set().union(*split))
-        for at in range(0, len(new), 10_000):
-            words = new[at : at + 10_000]
-            found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            self.known.update(zip(words, (np.array(e.ids, "<u2").tobytes() for e in found)))
+        for at in range(0, len(new), 100 * TOGETHER):
+            self._learn(new[at : at + 100 * TOGETHER])
         of = self.known.__getitem__
         for words in split:
             yield b"".join(map(of, words))
