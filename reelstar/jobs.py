@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from reelstar.plans import approx, audits, diagnostics, reports, warehouse
 from reelstar.plans import star as star_plan
-from reelstar.schemas import DIM_PERSON, LOAD_POLICY, TOLERANT, staging_name
+from reelstar.schemas import DIM_PERSON, LOAD_POLICY, STAR, TOLERANT, staging_name
 from reelstar.session import fresh_folder
 from reelstar.sources import loading
-from reelstar.sources.landing import new_null_token, read_landing, write_landing
+from reelstar.sources.landing import NULL_TOKEN, new_null_token, read_landing, write_landing
 from reelstar.sources.tables import PARQUET, Inputs, LoadedInputs, read_inputs, staged
 
 
@@ -321,11 +321,15 @@ def type_audit(spark, root):
 # Loads and the batch job: these write tables and return them read back.
 
 def _load_one(spark: SparkSession, root: str, name: str, out: str | None, table: str | None = None):
+    return load_delivery(spark, name, getattr(read_inputs(spark, root), name), out, table)
+
+
+def load_delivery(spark: SparkSession, name: str, delivered: DataFrame, out: str | None = None, table: str | None = None):
+    """Load rows delivered for the input ``name``; columns they lack take their declared defaults."""
     database = _database()
     warehouse.create_namespace(spark, database, out or fresh_folder(spark, f"load-{name}"))
     quarantine = (warehouse.QUARANTINE,) if LOAD_POLICY[name] == TOLERANT else ()
     warehouse.declare_tables(spark, database, (staging_name(name), *quarantine))
-    delivered = getattr(read_inputs(spark, root), name)
     loaded = warehouse.load_input(spark, database, name, delivered)
     return spark.table(f"{database}.{table}") if table else loaded
 
@@ -358,13 +362,45 @@ def load_film_rating(spark, root, out=None):
     return _load_one(spark, root, "film_rating", out)
 
 
-def star_refresh(spark, root, out=None, database=None, fmt=PARQUET):
+def star_refresh(spark, root, out=None, database=None, fmt=PARQUET, null_token=NULL_TOKEN):
     """Load the inputs, Parquet or CSV by ``fmt``, and write the star; returns its row counts."""
     return warehouse.star_refresh(
-        spark, read_inputs(spark, root, fmt), database or _database(), out or fresh_folder(spark, "star")
+        spark, read_inputs(spark, root, fmt, null_token=null_token), database or _database(), out or fresh_folder(spark, "star")
     )
 
 
+def star_rows(spark, root, fmt=PARQUET, null_token=NULL_TOKEN):
+    """Write the star and return every row of its six tables, each value as text."""
+    database = _database()
+    star_refresh(spark, root, database=database, fmt=fmt, null_token=null_token)
+    return warehouse.as_fields(dict(warehouse.star_tables(spark, database).items()))
+
+
+def export_star_csv(spark, root, out=None):
+    """Write the star, export its tables to landing-area CSV and return the rows a strict load reads back."""
+    database = _database()
+    star_refresh(spark, root, database=database)
+    folder = out or fresh_folder(spark, "export-star")
+    token = new_null_token()
+    back = {}
+    for name, table in warehouse.star_tables(spark, database).items():
+        write_landing(table, f"{folder}/{name}.csv", token)
+        back[name] = loading.load_strict(read_landing(spark, f"{folder}/{name}.csv", STAR[name], null_token=token), STAR[name])
+    return warehouse.as_fields(back)
+
+
+def star_rerun_check(spark, root):
+    """Write the star twice into one namespace and count the rows that the second run changed."""
+    database = _database()
+    versions = []
+    for _ in range(2):
+        star_refresh(spark, root, database=database)
+        versions.append(dict(warehouse.star_tables(spark, database).items()))
+    first, second = versions
+    changes = [warehouse.row_changes(first[name], second[name]).select(F.lit(name).alias("table_name"), "*") for name in first]
+    return reduce(DataFrame.unionByName, changes)
+
+
 def dashboard_refresh(spark, root):
     """Write the star once and answer the eight reports from its tables, one row a figure."""
     database = _database()
@@ -403,6 +439,11 @@ def career_profiles(spark, root):
     return reports.career_profiles(x.film, x.film_director, x.film_role, x.film_rating)
 
 
+def director_cast_pairs(spark, root):
+    x = Catalogue(spark, root).loaded
+    return reports.director_cast_pairs(x.film, x.film_director, x.film_role, x.film_rating)
+
+
 def export_dim_person_csv(spark, root, out=None):
     """Write dim_person to landing-area CSV and return the rows a strict load reads back."""
     path = out or fresh_folder(spark, "export-dim-person")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from reelstar.functions import bucket, mean_of_sums, parse_money, trimmed
 from reelstar.operators import NULLS_LAST, ascending, descending, lookup, top_k
+from reelstar.plans.star import HOT_FILM_ROWS, SALT, dealt, hot_films, repeated
 
 
 def _film_figures(fact: DataFrame, *keys: str) -> DataFrame:
@@ -272,3 +273,32 @@ def career_profiles(film: DataFrame, film_director: DataFrame, film_role: DataFr
             mean_of_sums(F.col("rating_sum"), F.col("rating_n")).alias("average_rating"),
         )
     )
+
+
+def director_cast_pairs(
+    film: DataFrame, film_director: DataFrame, film_role: DataFrame, film_rating: DataFrame, hot_rows: int = HOT_FILM_ROWS
+) -> DataFrame:
+    """Every director and cast member who share films, with the films' number and mean rating.
+
+    A film's ratings are summed before its people meet.  The cast of a film with
+    many credits is dealt over splits, each of which its directors join.
+    """
+
+    def credited(rows: DataFrame, role: str) -> DataFrame:
+        return rows.where("name_id is not null").select("movie_id", F.col("name_id").alias(role)).distinct()
+
+    ratings = film_rating.where("avg_rating is not null").select("movie_id", "avg_rating").distinct()
+    ratings = ratings.groupBy("movie_id").agg(F.sum("avg_rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_n"))
+    directors = credited(film_director, "director_id")
+    directors = directors.join(film.select(F.col("id").alias("movie_id")), "movie_id", "left_semi").join(ratings, "movie_id", "left")
+    hot = hot_films(film_role.select("movie_id"), hot_rows)
+    return (
+        dealt(credited(film_role, "cast_id"), hot, "cast_id")
+        .join(repeated(directors, hot), ["movie_id", SALT])
+        .where("director_id <> cast_id")
+        .groupBy("director_id", "cast_id")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("films"),
+            mean_of_sums(F.col("rating_sum"), F.col("rating_n")).alias("average_rating"),
+        )
+    )

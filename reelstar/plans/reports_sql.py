@@ -303,3 +303,16 @@ STAR_REFRESH_SQL = with_star(
         for t in ("dim_time", "dim_movie", "dim_person", "dim_genre", "dim_location", "fact_movies")
     )
 )
+
+DIRECTOR_CAST_PAIRS_SQL = """
+WITH shared AS (
+    SELECT DISTINCT d.movie_id, d.name_id AS director_id, r.name_id AS cast_id
+    FROM film_director d JOIN film_role r USING (movie_id)
+    WHERE d.name_id <> r.name_id AND d.movie_id IN (SELECT id FROM film)
+), ratings AS (
+    SELECT DISTINCT movie_id, avg_rating FROM film_rating WHERE avg_rating IS NOT NULL
+)
+SELECT director_id, cast_id, count(DISTINCT movie_id) AS films, avg(avg_rating) AS average_rating
+FROM shared LEFT JOIN ratings USING (movie_id)
+GROUP BY director_id, cast_id
+"""

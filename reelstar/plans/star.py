@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from reelstar.functions import date_key
 from reelstar.operators import lookup, surrogate_key
@@ -98,12 +98,28 @@ HOT_FILM_ROWS = 100_000
 SALT = "_salt"
 
 
-def _hot_films(credits: DataFrame, hot_rows: int) -> DataFrame:
+def hot_films(credits: DataFrame, hot_rows: int = HOT_FILM_ROWS) -> DataFrame:
     """``(movie_id, _splits)`` for each film with more than ``hot_rows`` credits."""
     per_film = credits.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_rows"))
-    return per_film.where(F.col("_rows") > hot_rows).select(
+    return F.broadcast(per_film.where(F.col("_rows") > hot_rows).select(
         "movie_id", F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_splits")
-    )
+    ))
+
+
+def _splits() -> Column:
+    return F.coalesce(F.col("_splits"), F.lit(1))
+
+
+def dealt(people: DataFrame, hot: DataFrame, person: str = "person_id") -> DataFrame:
+    """People of films with the split that their own id gives them."""
+    split = F.pmod(F.xxhash64(person), _splits()).cast("int")
+    return people.join(hot, "movie_id", "left").select(*people.columns, split.alias(SALT))
+
+
+def repeated(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """A film's few other rows, once for each of its splits."""
+    every = F.explode(F.sequence(F.lit(0), _splits() - 1))
+    return rows.join(hot, "movie_id", "left").select(*rows.columns, every.alias(SALT))
 
 
 def _fact(film, film_director, film_role, film_genre, film_rating, genres, locations, columns, hot_rows):
@@ -132,18 +148,7 @@ def _fact(film, film_director, film_role, film_genre, film_rating, genres, locat
 
     # Films with many credits are few: at most one for each hot_rows credits.
     credits = film_director.select("movie_id").unionAll(film_role.select("movie_id"))
-    hot = F.broadcast(_hot_films(credits, hot_rows))
-    splits = F.coalesce(F.col("_splits"), F.lit(1))
-
-    def dealt(people: DataFrame) -> DataFrame:
-        """People with the split that their own id gives them."""
-        split = F.pmod(F.xxhash64("person_id"), splits).cast("int")
-        return people.join(hot, "movie_id", "left").select(*people.columns, split.alias(SALT))
-
-    def repeated(rows: DataFrame) -> DataFrame:
-        """A film's few other rows, once for each of its splits."""
-        every = F.explode(F.sequence(F.lit(0), splits - 1))
-        return rows.join(hot, "movie_id", "left").select(*rows.columns, every.alias(SALT))
+    hot = hot_films(credits, hot_rows)
 
     # Each film's (person, category) pairs: its named directors with every
     # cast category, or its cast members where a director row lacks a person.
@@ -152,15 +157,15 @@ def _fact(film, film_director, film_role, film_genre, film_rating, genres, locat
     named = film_director.where(F.col("name_id").isNotNull()).select(
         "movie_id", F.col("name_id").alias("person_id")
     ).distinct()
-    by_director = dealt(named).join(repeated(categories), ["movie_id", SALT])
+    by_director = dealt(named, hot).join(repeated(categories, hot), ["movie_id", SALT])
 
     unnamed_films = film_director.where(F.col("name_id").isNull()).select("movie_id").distinct()
     by_cast = film_role.where(F.col("name_id").isNotNull()).join(
         lookup(unnamed_films), "movie_id", "left_semi"
     ).select("movie_id", F.col("name_id").alias("person_id"), F.col("category").alias("role_category")).distinct()
 
-    people = by_director.unionByName(dealt(by_cast))
-    return people.join(repeated(profile), ["movie_id", SALT]).select(*columns, SALT).distinct().drop(SALT)
+    people = by_director.unionByName(dealt(by_cast, hot))
+    return people.join(repeated(profile, hot), ["movie_id", SALT]).select(*columns, SALT).distinct().drop(SALT)
 
 
 def fact_movies(

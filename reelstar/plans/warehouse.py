@@ -13,6 +13,7 @@ still use them.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -75,14 +76,36 @@ def write_table(df: DataFrame, database: str, name: str) -> str:
     return folder
 
 
+def insert_columns(df: DataFrame, database: str, name: str, ddl: str) -> str:
+    """Replace a table's rows with ``df``'s, whose missing columns take their declared defaults."""
+    spark = df.sparkSession
+    version = f"{name}_{uuid.uuid4().hex}"
+    folder = f"{_location(spark, database)}/{version}"
+    _declare(spark, database, version, ddl)
+    spark.sql(f"INSERT INTO {database}.{version} ({', '.join(df.columns)}) SELECT * FROM {{rows}}", rows=df)
+    spark.sql(f"DROP TABLE {database}.{version}")
+    change_over(spark, database, name, folder)
+    return folder
+
+
 def load_input(
     spark: SparkSession, database: str, name: str, delivered: DataFrame
 ) -> DataFrame:
-    """Load one delivered input into its staging table under its policy; returns the table."""
+    """Load one delivered input into its staging table under its policy; returns the table.
+
+    A delivery may lack columns that declare a default, which they then take.
+    """
     spec = INPUTS[name]
+    omitted = [c.name for c in spec.columns if c.default is not None and c.name not in delivered.columns]
+    given = spec.only([c for c in spec.column_names if c not in omitted])
     if LOAD_POLICY[name] == TOLERANT:
-        write_table(loading.rejects(delivered, spec), database, QUARANTINE)
-    write_table(loading.load(delivered, spec), database, staging_name(name))
+        rejected = loading.rejects(delivered, given).withColumns({c: F.lit(None) for c in omitted})
+        write_table(rejected, database, QUARANTINE)
+    rows = loading.load(delivered, given)
+    if omitted:
+        insert_columns(rows, database, staging_name(name), spec.ddl())
+    else:
+        write_table(rows, database, staging_name(name))
     return spark.table(f"{database}.{staging_name(name)}")
 
 
@@ -140,3 +163,30 @@ def row_counts(spark: SparkSession, database: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def as_fields(tables: dict[str, DataFrame]) -> DataFrame:
+    """The rows of several tables as ``(table_name, fields)``, each value as text."""
+    frames = [
+        df.select(F.lit(name).alias("table_name"), F.array(*(F.col(c).cast("string") for c in df.columns)).alias("fields"))
+        for name, df in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Row counts of two versions of a table, and how many rows one has that the other lacks.
+
+    Copies count: a row held three times and then twice is one row lost.
+    """
+    sides = before.select("*", F.lit(1).alias("_first"), F.lit(0).alias("_second")).unionByName(
+        after.select("*", F.lit(0).alias("_first"), F.lit(1).alias("_second"))
+    )
+    held = sides.groupBy(*before.columns).agg(F.sum("_first").alias("_first"), F.sum("_second").alias("_second"))
+    figures = {
+        "first_rows": F.col("_first"),
+        "second_rows": F.col("_second"),
+        "rows_lost": F.greatest(F.col("_first") - F.col("_second"), F.lit(0)),
+        "rows_gained": F.greatest(F.col("_second") - F.col("_first"), F.lit(0)),
+    }
+    return held.agg(*(F.coalesce(F.sum(x), F.lit(0)).cast("bigint").alias(name) for name, x in figures.items()))

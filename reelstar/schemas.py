@@ -8,7 +8,7 @@ and the type audit enforce it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -61,6 +61,10 @@ class TableSpec:
                 return c
         raise KeyError(f"{self.name} has no column {name}")
 
+    def only(self, names: list[str]) -> TableSpec:
+        """The table as a delivery with just these of its columns fills it."""
+        return replace(self, columns=tuple(c for c in self.columns if c.name in names))
+
     @property
     def schema(self) -> T.StructType:
         """Typed schema; every field nullable, as Parquet tables ignore NOT NULL."""

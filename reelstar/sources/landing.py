@@ -66,8 +66,8 @@ def new_null_token() -> str:
     return f"{NULL_TOKEN}{uuid.uuid4().hex}"
 
 
-def write_landing(df: DataFrame, path: str, null_token: str = NULL_TOKEN) -> None:
-    """Write a table as CSV part files in the landing dialect, replacing ``path``.
+def write_landing(df: DataFrame, path: str, null_token: str = NULL_TOKEN, mode: str = "overwrite") -> None:
+    """Write a table as CSV part files in the landing dialect, replacing ``path`` by default.
 
     Empty strings are written as ``""`` and NULLs as the NULL token, so the two
     stay apart; leading and trailing white space is written as is.  A text that
@@ -75,7 +75,7 @@ def write_landing(df: DataFrame, path: str, null_token: str = NULL_TOKEN) -> Non
     :func:`read_landing` where every text must survive.
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .options(**dialect(null_token))
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", "false")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstar.schemas import INPUTS, TableSpec
 from reelstar.sources import loading
-from reelstar.sources.landing import read_landing
+from reelstar.sources.landing import NULL_TOKEN, read_landing
 
 PARQUET, CSV = "parquet", "csv"
 
@@ -53,7 +53,9 @@ def _declared(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*spec.column_names)
 
 
-def read_inputs(spark: SparkSession, root: str, fmt: str = PARQUET, multi_line: bool = True) -> Inputs:
+def read_inputs(
+    spark: SparkSession, root: str, fmt: str = PARQUET, multi_line: bool = True, null_token: str = NULL_TOKEN
+) -> Inputs:
     """The delivered inputs under ``root``: ``<name>.parquet`` or ``<name>.csv`` each.
 
     A CSV input may be a single file or a directory of part files.
@@ -63,7 +65,7 @@ def read_inputs(spark: SparkSession, root: str, fmt: str = PARQUET, multi_line:
         if fmt == PARQUET:
             frames[name] = _declared(spark.read.parquet(f"{root}/{name}.parquet"), spec)
         elif fmt == CSV:
-            frames[name] = read_landing(spark, f"{root}/{name}.csv", spec, multi_line=multi_line)
+            frames[name] = read_landing(spark, f"{root}/{name}.csv", spec, multi_line, null_token)
         else:
             raise ValueError(f"unknown input format {fmt}")
     return Inputs(**frames)

@@ -46,7 +46,7 @@ def test_hot_film_is_found_and_split(spark):
     data = with_hot_film(7)
     x = as_inputs(spark, data)
     people = x.film_role.select("movie_id", "name_id").toDF("movie_id", "person_id")
-    hot = {r.movie_id: r._splits for r in star_plan._hot_films(people, 10).collect()}
+    hot = {r.movie_id: r._splits for r in star_plan.hot_films(people, 10).collect()}
     assert "m0" in hot and hot["m0"] > 1
     plan = fact(spark, data, 10)._jdf.queryExecution().executedPlan().toString()
     assert star_plan.SALT in plan
