@@ -106,22 +106,29 @@ class Profiles(NamedTuple):
 
 
 def fit_profiles(
-    docs: DataFrame, lang: str = "lang", text: str = "text", size: int = PROFILE_SIZE, characters: int = FIT_CHARACTERS
+    docs: DataFrame,
+    lang: str = "lang",
+    text: str = "text",
+    size: int = PROFILE_SIZE,
+    characters: int = FIT_CHARACTERS,
+    key: str = "doc_id",
 ) -> Profiles:
     """Profiles of all languages that label a row with text.
 
     At most about ``characters`` characters of each language are read, from
-    rows chosen by the hash of their text, so the sample is spread over the
-    whole input and does not depend on its order.  Rows without a label or a
+    rows chosen by the hash of their key and text, so the sample is spread over
+    the whole input, copies included, and does not depend on its order.  Rows without a label or a
     text are left out.
     """
-    rows = docs.select(docs[lang].alias("lang"), docs[text].alias("text")).where("lang is not null and text is not null")
+    rows = docs.select(docs[key].alias("key"), docs[lang].alias("lang"), docs[text].alias("text"))
+    rows = rows.where("lang is not null and text is not null")
     totals = rows.groupBy("lang").agg(F.sum(F.length("text")).alias("total")).collect()  # one row a language
     share = {r.lang: min(1.0, characters / max(r.total, 1)) for r in totals}
     if not share:
         return Profiles.of({}, size)
     shares = docs.sparkSession.createDataFrame(list(share.items()), "lang string, share double")
-    sample = rows.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
+    place = F.pmod(F.xxhash64("key", "text"), F.lit(1 << 20))
+    sample = rows.join(F.broadcast(shares), "lang").where(place < F.col("share") * (1 << 20))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -151,21 +151,22 @@ def fit_rows(rows: list[np.ndarray], labels: list[int]) -> Model:
     return Model(*_fit_hinge(rows, good), *_fit_curve(margins, good))
 
 
-def fit(docs: DataFrame, label: str = "quality", text: str = "text", rows: int = FIT_ROWS) -> Model:
-    """Fit the model to about ``rows`` labelled rows at most, chosen by the hash of their text.
+def fit(docs: DataFrame, label: str = "quality", text: str = "text", rows: int = FIT_ROWS, key: str = "doc_id") -> Model:
+    """Fit the model to about ``rows`` labelled rows at most, chosen by the hash of their key and text.
 
-    Rows without a label are left out.  A null text counts as empty.
+    So copies of a text are thinned like all rows.  Rows without a label are left out.  A null text counts as empty.
     """
-    labelled = docs.select(docs[text].alias("text"), docs[label].cast("int").alias("label")).where("label is not null")
+    labelled = docs.select(docs[key].alias("key"), docs[text].alias("text"), docs[label].cast("int").alias("label"))
+    labelled = labelled.where("label is not null")
     share = min(1.0, rows / max(labelled.count(), 1))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    sample = labelled.where(F.pmod(F.xxhash64("key", "text"), F.lit(1 << 20)) < share * (1 << 20))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [x.astype(np.int32).tobytes() for x in text_features(batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["label"], pa.array(found, pa.binary())], ["label", "features"])
 
-    found = sample.mapInArrow(extract, "label int, features binary").collect()  # bounded by ``rows``
+    found = sample.select("text", "label").mapInArrow(extract, "label int, features binary").collect()  # bounded by ``rows``
     found.sort(key=lambda r: (r.label, r.features))
     np.random.default_rng(0).shuffle(found)
     return fit_rows([np.frombuffer(r.features, np.int32) for r in found], [r.label for r in found])

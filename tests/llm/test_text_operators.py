@@ -176,6 +176,13 @@ def test_language_of_held_out_texts(spark):
     assert {r.doc_id for r in kept.collect()} == {*range(200), 203}
 
 
+def test_profiles_sample_every_common_text(spark):
+    letters = "abcdefghijklmnopqrst"
+    rows = [(i, letters[i % 20] * 5, "aa") for i in range(1000)]
+    profiles = language_id.fit_profiles(spark.createDataFrame(rows, "doc_id long, text string, lang string"), characters=2500)
+    assert {ord(x) for x in letters} <= set(profiles.grams.tolist())
+
+
 def test_long_texts_count_all_their_ngrams(monkeypatch):
     text = "Abc déf " * 50
     whole = language_id.count_ngrams(text)
