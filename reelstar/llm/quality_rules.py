@@ -161,12 +161,21 @@ def _cells(rows: DataFrame, by: tuple[str, ...]) -> DataFrame:
     return rows
 
 
-def robust_outliers(statistics: DataFrame, key: str = "doc_id", by: tuple[str, ...] = ("lang", "source")) -> DataFrame:
+def robust_outliers(
+    statistics: DataFrame, key: str = "doc_id", by: tuple[str, ...] = ("lang", "source"), failed: str | None = None
+) -> DataFrame:
     """Add ``distance``, each row's Mahalanobis distance from the bulk of its group.
 
-    Null values of ``by`` form groups of their own.
+    Null values of ``by`` form groups of their own.  Rows where the column
+    ``failed`` is true are measured but do not shape the estimates, unless
+    their group has no others.
     """
     spark = statistics.sparkSession
+    shapes = ~F.col(failed) if failed else F.lit(True)
+
+    def quantile(value: str, share: float) -> Column:
+        return F.coalesce(F.percentile_approx(F.when(shapes, F.col(value)), share, 1000), F.percentile_approx(value, share, 1000))
+
     vector = _vector()
     size = len(vector)
     names = [f"x{i}" for i in range(size)]
@@ -175,7 +184,7 @@ def robust_outliers(statistics: DataFrame, key: str = "doc_id", by: tuple[str, .
     _cells(spark.read.parquet(f"{folder}/rows"), by).write.parquet(f"{folder}/cells")
     rows = spark.read.parquet(f"{folder}/cells")
 
-    medians = rows.groupBy("cell").agg(F.array(*(F.percentile_approx(x, 0.5, 1000) for x in names)).alias("center"))
+    medians = rows.groupBy("cell").agg(F.array(*(quantile(x, 0.5) for x in names)).alias("center"))
     square = [F.lit(float(i == j)) * F.lit(0.1**2) for i in range(size) for j in range(size)]
     squares = [s + F.col("center")[n // size] * F.col("center")[n % size] for n, s in enumerate(square)]
     groups = medians.withColumn("products", F.array(*squares))
@@ -184,8 +193,8 @@ def robust_outliers(statistics: DataFrame, key: str = "doc_id", by: tuple[str, .
         estimates = spark.read.parquet(f"{folder}/step-{step}")
         measured = rows.join(estimates, "cell").withColumn("square", _distance(size)).drop("center", "inverse")
         if step < STEPS:
-            core = measured.groupBy("cell").agg(F.percentile_approx("square", CORE, 1000).alias("edge"))
-            near = measured.join(core, "cell").where(F.col("square") <= F.col("edge"))
+            core = measured.groupBy("cell").agg(quantile("square", CORE).alias("edge"), F.bool_or(shapes).alias("some"))
+            near = measured.join(core, "cell").where((F.col("square") <= F.col("edge")) & (shapes | ~F.col("some")))
             products = [F.avg(F.col(a) * F.col(b)) for a in names for b in names]
             groups = near.groupBy("cell").agg(F.array(*map(F.avg, names)).alias("center"), F.array(*products).alias("products"))
     return measured.withColumn("distance", F.sqrt(F.greatest("square", F.lit(0.0)))).drop("square", "cell", *names)
@@ -199,4 +208,4 @@ def judge(statistics: DataFrame, key: str = "doc_id", by: tuple[str, ...] = ("la
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = statistics.withColumn("base_failed", failed)
-    return robust_outliers(rows, key, by).withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
+    return robust_outliers(rows, key, by, "base_failed").withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
