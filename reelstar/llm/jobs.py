@@ -20,10 +20,12 @@ from pyspark.sql import types as T
 from reelstar.llm import (
     byte_bpe,
     exact_dedup,
+    filter_audit,
     html_extraction,
     language_id,
     ngram_join,
     packing,
+    personal_data,
     quality_classifier,
     quality_rules,
     substring_dedup,
@@ -136,3 +138,26 @@ def group_similar(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of texts that share 85% of their four-word shingles."""
     groups = ngram_join.similar_groups(_documents(spark, root), size=4, percent=85)
     return groups.withColumnRenamed("n_ngrams", "n_shingles")
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from each language, step by step, in all 120 orders."""
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    counts = filter_audit.count_failures(_documents(spark, root), labels)
+    return filter_audit.audit_orders(counts, filter_audit.TEXT_FILTERS + filter_audit.REPEATED)
+
+
+def find_private(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: how often each main kind occurs, and where."""
+    found = personal_data.find_personal_data(_documents(spark, root))
+    main = ("email", "ip", "card", "phone")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in main),
+        F.sha2(personal_data.span_list(of_kind(*main)), 256).alias("base_sha256"),
+        personal_data.span_list(F.col("spans")).alias("spans"),
+    )
