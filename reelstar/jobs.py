@@ -15,7 +15,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.plans import approx, audits, diagnostics, reports, warehouse
+from reelstar.plans import approx, audits, diagnostics, reports, updates, warehouse
 from reelstar.plans import star as star_plan
 from reelstar.schemas import DIM_PERSON, LOAD_POLICY, STAR, TOLERANT, staging_name
 from reelstar.session import fresh_folder
@@ -24,6 +24,10 @@ from reelstar.sources.landing import NULL_TOKEN, new_null_token, read_landing, w
 from reelstar.sources.tables import PARQUET, Inputs, LoadedInputs, read_inputs, staged
 
 
+# How the tables of a second delivery are named, after those of the first.
+UPDATE = "_update"
+
+
 class Catalogue:
     """Delivered and loaded inputs of one folder, with star tables built on first use."""
 
@@ -369,6 +373,19 @@ def star_refresh(spark, root, out=None, database=None, fmt=PARQUET, null_token=N
     )
 
 
+def star_update(spark, root, database, fmt=PARQUET, null_token=NULL_TOKEN, suffix=UPDATE):
+    """Bring a written star up to date with the later delivery under ``root``; returns its row counts."""
+    return warehouse.update_star(spark, read_inputs(spark, root, fmt, null_token=null_token, suffix=suffix), database)
+
+
+def star_incremental_refresh(spark, root, out=None, database=None):
+    """Write the star from the first delivery, update it with the second and return the fact with names for ids."""
+    database = database or _database()
+    star_refresh(spark, root, out=out, database=database)
+    star_update(spark, root, database)
+    return updates.with_names(warehouse.star_tables(spark, database))
+
+
 def star_rows(spark, root, fmt=PARQUET, null_token=NULL_TOKEN):
     """Write the star and return every row of its six tables, each value as text."""
     database = _database()

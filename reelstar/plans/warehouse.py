@@ -5,9 +5,14 @@ folder beside a table's old one, and the table changes over only when they are
 complete: a load that fails leaves the earlier rows as they were, and no rerun
 leaves rows twice.  The star is written in dependency order and the fact reads
 the written genre and location dimensions, so its ids always agree with theirs.
-Its tables change over together, once all six are written; then the staging
-tables are dropped.  Earlier versions of the star stay on disk for readers that
-still use them.
+
+One table, ``star_version``, lists the folders of all six star tables.  Changing
+it over is a single step, so readers of :func:`star_tables` see either the whole
+old star or the whole new one, wherever a refresh stops.  The tables' own names
+follow it one by one, for use in SQL; the next refresh mends them if a stop left
+some behind.  The version also lists the loaded inputs, which :func:`update_star`
+merges with later deliveries.  Folders of earlier versions stay on disk for
+readers that still use them; nothing here removes them.
 """
 
 from __future__ import annotations
@@ -17,12 +22,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelstar.plans import star as star_plan
+from reelstar.plans import star as star_plan, updates
 from reelstar.schemas import INPUTS, LOAD_POLICY, STAR, STAR_ORDER, TOLERANT, staging_name
 from reelstar.sources import loading
 from reelstar.sources.tables import Inputs
 
 QUARANTINE = "person_rejects"
+VERSION = "star_version"
 
 
 def create_namespace(spark: SparkSession, database: str, location: str) -> None:
@@ -115,17 +121,48 @@ def drop_staging(spark: SparkSession, database: str) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {database}.{staging_name(name)}")
 
 
+def current_version(spark: SparkSession, database: str) -> dict[str, list[str]]:
+    """The folders of each star table and loaded input that make up the current star, or nothing before the first."""
+    folders: dict[str, list[str]] = {}
+    if spark.catalog.tableExists(f"{database}.{VERSION}"):
+        for row in spark.table(f"{database}.{VERSION}").orderBy("name", "layer").collect():  # one for each folder
+            folders.setdefault(row.name, []).append(row.folder)
+    return folders
+
+
+def publish(spark: SparkSession, database: str, folders: dict[str, list[str]]) -> None:
+    """Make written folders the current star, in one step; then let the tables' names follow."""
+    ddl = "name string, layer int, folder string"
+    _declare(spark, database, VERSION, ddl)
+    rows = [(name, layer, folder) for name, layers in folders.items() for layer, folder in enumerate(layers)]
+    write_table(spark.createDataFrame(rows, ddl).coalesce(1), database, VERSION)
+    for name in STAR_ORDER:
+        change_over(spark, database, name, folders[name][0])
+
+
 def star_tables(spark: SparkSession, database: str) -> star_plan.Star:
-    return star_plan.Star(**{name: spark.table(f"{database}.{name}") for name in STAR_ORDER})
+    """The six tables of the current version, or the declared ones if none has been written."""
+    version = current_version(spark, database)
+    if not version:
+        return star_plan.Star(**{name: spark.table(f"{database}.{name}") for name in STAR_ORDER})
+    return star_plan.Star(**{name: spark.read.schema(STAR[name].schema).parquet(*version[name]) for name in STAR_ORDER})
+
+
+def _load_all(spark: SparkSession, database: str, delivered: Inputs) -> tuple[Inputs, dict[str, str]]:
+    """Load a delivery into the staging tables; returns them and their folders."""
+    declare_tables(spark, database)
+    loaded = Inputs(**{name: load_input(spark, database, name, df) for name, df in delivered.items()})
+    folders = {}
+    for name in INPUTS:
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED {database}.{staging_name(name)}").collect()
+        folders[name] = {r.col_name: r.data_type for r in details}["Location"]
+    return loaded, folders
 
 
 def star_refresh(spark: SparkSession, delivered: Inputs, database: str, location: str) -> DataFrame:
     """The whole batch job; returns ``(table_name, row_count)`` for the six star tables."""
     create_namespace(spark, database, location)
-    declare_tables(spark, database)
-    loaded = Inputs(
-        **{name: load_input(spark, database, name, df) for name, df in delivered.items()}
-    )
+    loaded, inputs = _load_all(spark, database, delivered)
 
     dimensions = {
         "dim_time": star_plan.dim_time(loaded.film),
@@ -145,9 +182,41 @@ def star_refresh(spark: SparkSession, delivered: Inputs, database: str, location
         spark.read.parquet(written["dim_location"]),
     )
     written["fact_movies"] = write_version(fact, database, "fact_movies")
-    for name, folder in written.items():
-        change_over(spark, database, name, folder)
+    publish(spark, database, {name: [folder] for name, folder in (written | inputs).items()})
+    drop_staging(spark, database)
+    return row_counts(spark, database)
+
+
+def update_star(spark: SparkSession, delivered: Inputs, database: str) -> DataFrame:
+    """Bring the written star up to date with a later delivery; returns its row counts.
 
+    The delivery is loaded under the same policies as the first one.  The star
+    ends with the rows of a full refresh over the merged inputs, but genres and
+    countries keep the ids that they have.  Applying a delivery again changes nothing.
+    """
+    version = current_version(spark, database)
+    if not version:
+        raise ValueError(f"{database} has no written star to update")
+    before = star_tables(spark, database)
+    delivery, added = _load_all(spark, database, delivered)
+    layers = {name: [*version[name], added[name]] for name in INPUTS}
+    merged = Inputs(
+        **{
+            name: updates.merge_layers(name, [spark.read.schema(INPUTS[name].schema).parquet(f) for f in folders])
+            for name, folders in layers.items()
+        }
+    )
+    dimensions = updates.update_dimensions(before, delivery, merged)
+    written = {name: write_version(df, database, name) for name, df in dimensions.items()}
+    fact = updates.update_fact(
+        before.fact_movies,
+        updates.touched_films(delivery),
+        merged,
+        spark.read.parquet(written["dim_genre"]),
+        spark.read.parquet(written["dim_location"]),
+    )
+    written["fact_movies"] = write_version(fact, database, "fact_movies")
+    publish(spark, database, {name: [folder] for name, folder in written.items()} | layers)
     drop_staging(spark, database)
     return row_counts(spark, database)
 
@@ -155,14 +224,10 @@ def star_refresh(spark: SparkSession, delivered: Inputs, database: str, location
 def row_counts(spark: SparkSession, database: str) -> DataFrame:
     """``(table_name, row_count)`` of the written star, computed by Spark."""
     frames = [
-        spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-        .select(F.lit(name).alias("table_name"), "row_count")
-        for name in STAR_ORDER
+        table.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, table in star_tables(spark, database).items()
     ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, frames)
 
 
 def as_fields(tables: dict[str, DataFrame]) -> DataFrame:

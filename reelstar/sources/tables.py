@@ -54,18 +54,25 @@ def _declared(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def read_inputs(
-    spark: SparkSession, root: str, fmt: str = PARQUET, multi_line: bool = True, null_token: str = NULL_TOKEN
+    spark: SparkSession,
+    root: str,
+    fmt: str = PARQUET,
+    multi_line: bool = True,
+    null_token: str = NULL_TOKEN,
+    suffix: str = "",
 ) -> Inputs:
     """The delivered inputs under ``root``: ``<name>.parquet`` or ``<name>.csv`` each.
 
+    A later delivery in the same folder has names with a ``suffix``.
+
     A CSV input may be a single file or a directory of part files.
     """
     frames = {}
     for name, spec in INPUTS.items():
         if fmt == PARQUET:
-            frames[name] = _declared(spark.read.parquet(f"{root}/{name}.parquet"), spec)
+            frames[name] = _declared(spark.read.parquet(f"{root}/{name}{suffix}.parquet"), spec)
         elif fmt == CSV:
-            frames[name] = read_landing(spark, f"{root}/{name}.csv", spec, multi_line, null_token)
+            frames[name] = read_landing(spark, f"{root}/{name}{suffix}.csv", spec, multi_line, null_token)
         else:
             raise ValueError(f"unknown input format {fmt}")
     return Inputs(**frames)
