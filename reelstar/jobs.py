@@ -15,7 +15,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.plans import approx, audits, diagnostics, reports, updates, warehouse
+from reelstar.plans import approx, audits, diagnostics, history, network, reports, updates, warehouse
 from reelstar.plans import star as star_plan
 from reelstar.schemas import DIM_PERSON, LOAD_POLICY, STAR, TOLERANT, staging_name
 from reelstar.session import fresh_folder
@@ -269,6 +269,10 @@ def namesakes(spark, root):
     return diagnostics.namesakes(Catalogue(spark, root).dim_person)
 
 
+def name_typos(spark, root):
+    return diagnostics.name_typos(Catalogue(spark, root).dim_person)
+
+
 # Audits.
 
 def film_key_audit(spark, root):
@@ -461,6 +465,21 @@ def director_cast_pairs(spark, root):
     return reports.director_cast_pairs(x.film, x.film_director, x.film_role, x.film_rating)
 
 
+def busiest_year(spark, root):
+    return reports.busiest_periods(Catalogue(spark, root).loaded.film)
+
+
+def people_rank(spark, root):
+    x = Catalogue(spark, root).loaded
+    return network.people_rank(network.film_credits(x.film, x.film_director, x.film_role))
+
+
+def person_history(spark, root, out=None):
+    """Write the history of people over both deliveries."""
+    deliveries = [staged(read_inputs(spark, root, suffix=suffix)).person for suffix in ("", UPDATE)]
+    return history.write_history(spark, deliveries, out or fresh_folder(spark, "person-history"))
+
+
 def export_dim_person_csv(spark, root, out=None):
     """Write dim_person to landing-area CSV and return the rows a strict load reads back."""
     path = out or fresh_folder(spark, "export-dim-person")

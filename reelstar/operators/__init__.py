@@ -5,6 +5,7 @@ from reelstar.operators.audits import (
     key_violations,
     name_collisions,
     null_counts,
+    one_edit_apart,
     orphan_rows,
 )
 from reelstar.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, lookup
@@ -23,6 +24,7 @@ __all__ = [
     "lookup",
     "name_collisions",
     "null_counts",
+    "one_edit_apart",
     "orphan_rows",
     "surrogate_key",
     "top_k",

@@ -87,3 +87,31 @@ def _unpivot(one_row: DataFrame, table: str, columns: list[str], value: str) ->
         "column_name",
         F.col(value).cast("bigint").alias(value),
     )
+
+
+def one_edit_apart(names: DataFrame, column: str, *carried: str) -> DataFrame:
+    """Pairs of the distinct values of ``column`` that one inserted, deleted or replaced code point turns into each other.
+
+    Each name is indexed under what is left when one of its code points goes.
+    Two names of one length with the same rest at the same place differ there
+    only, and a name that is another one's rest lacks one code point of it.  So
+    every match is a pair, and no others are compared.  Returns ``column`` and the
+    ``carried`` columns with the suffixes ``_a`` and ``_b``; ``_a`` comes first in
+    code point order.
+    """
+    kept = (column, *carried)
+    name = F.col(column)
+    places = F.sequence(F.lit(1), F.char_length(name))
+    rests = F.transform(places, lambda i: F.struct(i.alias("place"), F.concat(F.left(name, i - 1), F.substr(name, i + 1)).alias("rest")))
+    index = names.where(F.char_length(name) > 0).select(*kept, F.explode(rests).alias("r")).select(*kept, "r.place", "r.rest")
+
+    def side(rows: DataFrame, letter: str) -> DataFrame:
+        return rows.withColumnsRenamed({c: f"{c}_{letter}" for c in kept})
+
+    first, second = f"{column}_a", f"{column}_b"
+    replaced = side(index, "a").join(side(index, "b"), ["place", "rest"]).where(F.col(first) < F.col(second))
+    shorter = side(names.withColumn("rest", name), "a")
+    lacking = shorter.join(side(index.drop("place").distinct(), "b"), "rest")
+    swapped = {f"{c}_{x}": F.when(F.col(first) < F.col(second), F.col(f"{c}_{x}")).otherwise(F.col(f"{c}_{y}")) for c in kept for x, y in ("ab", "ba")}
+    columns = [f"{c}_{x}" for c in kept for x in "ab"]
+    return replaced.select(*columns).unionByName(lacking.select(*(swapped[c].alias(c) for c in columns)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from reelstar.functions import parse_money
+from reelstar.operators import one_edit_apart
 
 
 def gross_parse(film: DataFrame) -> DataFrame:
@@ -91,3 +92,9 @@ def namesakes(dim_person: DataFrame) -> DataFrame:
         .agg(F.count_distinct("person_id").cast("bigint").alias("person_count"))
         .where(F.col("person_count") >= 2)
     )
+
+
+def name_typos(dim_person: DataFrame) -> DataFrame:
+    """Pairs of people's names that are one edit apart, with the people who have each."""
+    names = dim_person.where(F.col("name").isNotNull()).groupBy("name").agg(F.count_distinct("person_id").alias("people"))
+    return one_edit_apart(names, "name", "people")

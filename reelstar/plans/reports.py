@@ -15,14 +15,14 @@ partial aggregates over ``(group, film)``; a hot group is merged map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from reelstar.functions import bucket, mean_of_sums, parse_money, trimmed
 from reelstar.operators import NULLS_LAST, ascending, descending, lookup, top_k
 from reelstar.plans.star import HOT_FILM_ROWS, SALT, dealt, hot_films, repeated
 
 
-def _film_figures(fact: DataFrame, *keys: str) -> DataFrame:
+def film_figures(fact: DataFrame, *keys: str) -> DataFrame:
     """Per ``keys`` (which include the film id): partial sums and counts of the film figures."""
     gross = parse_money(F.col("worldwide_gross_income"))
     return fact.groupBy(*keys).agg(
@@ -37,7 +37,7 @@ def _film_figures(fact: DataFrame, *keys: str) -> DataFrame:
 
 def top_movies_all(fact: DataFrame, dim_movie: DataFrame) -> DataFrame:
     """Mean rating and summed votes per title, over fact rows paired with film rows."""
-    per_film = _film_figures(fact, "movie_id")
+    per_film = film_figures(fact, "movie_id")
     titles = dim_movie.select("movie_id", "title")
     return (
         per_film.join(titles, "movie_id")
@@ -57,7 +57,7 @@ def top_movies(fact: DataFrame, dim_movie: DataFrame, k: int = 10, nulls: str =
 
 def people_film_counts(fact: DataFrame, dim_person: DataFrame) -> DataFrame:
     """Distinct films and mean rating per (name, cast category); namesakes merge."""
-    per_film = _film_figures(fact, "person_id", "role_category", "movie_id")
+    per_film = film_figures(fact, "person_id", "role_category", "movie_id")
     people = dim_person.select("person_id", "name")
     return (
         per_film.join(people, "person_id")
@@ -89,7 +89,7 @@ def with_genre_names(rows: DataFrame, dim_genre: DataFrame) -> DataFrame:
 
 def genre_figures(fact: DataFrame, dim_genre: DataFrame) -> DataFrame:
     """Distinct films, mean rating and summed votes per genre name."""
-    per_film = _film_figures(fact, genre_key(fact), "movie_id")
+    per_film = film_figures(fact, genre_key(fact), "movie_id")
     return (
         with_genre_names(per_film, dim_genre)
         .groupBy("genre_name")
@@ -101,10 +101,13 @@ def genre_figures(fact: DataFrame, dim_genre: DataFrame) -> DataFrame:
     )
 
 
-def top_genres(fact: DataFrame, dim_genre: DataFrame, k: int = 10, nulls: str = NULLS_LAST) -> DataFrame:
+def rank_genres(figures: DataFrame, k: int = 10, nulls: str = NULLS_LAST) -> DataFrame:
     """Top ``k`` genres by mean rating; ties by genre name."""
-    order = [descending("average_rating", nulls), ascending("genre_name")]
-    return top_k(genre_figures(fact, dim_genre), order, k)
+    return top_k(figures, [descending("average_rating", nulls), ascending("genre_name")], k)
+
+
+def top_genres(fact: DataFrame, dim_genre: DataFrame, k: int = 10, nulls: str = NULLS_LAST) -> DataFrame:
+    return rank_genres(genre_figures(fact, dim_genre), k, nulls)
 
 
 def rating_distribution(fact: DataFrame) -> DataFrame:
@@ -129,7 +132,7 @@ def duration_distribution(dim_movie: DataFrame, width: int = 30) -> DataFrame:
 
 def company_performance_all(fact: DataFrame, dim_movie: DataFrame, min_movies: int = 3) -> DataFrame:
     """Per production company with at least ``min_movies`` films: mean gross, rating and votes."""
-    per_film = _film_figures(fact, "movie_id")
+    per_film = film_figures(fact, "movie_id")
     companies = dim_movie.where(F.col("production_company").isNotNull()).select(
         "movie_id", "production_company"
     )
@@ -211,7 +214,7 @@ def director_genre_films(fact: DataFrame, dim_genre: DataFrame) -> DataFrame:
 
 def decade_ratings(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Distinct films, mean rating and summed votes per release decade; undated rows drop out."""
-    figures = _film_figures(fact.where(F.col("time_id").isNotNull()), "time_id", "movie_id")
+    figures = film_figures(fact.where(F.col("time_id").isNotNull()), "time_id", "movie_id")
     return (
         figures.join(lookup(dim_time.select("time_id", "year")), "time_id")
         .groupBy(bucket(F.col("year"), 10).alias("decade"))
@@ -302,3 +305,50 @@ def director_cast_pairs(
             mean_of_sums(F.col("rating_sum"), F.col("rating_n")).alias("average_rating"),
         )
     )
+
+
+PERIOD_DAYS = 365
+
+
+def busiest_periods(film: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
+    """Per company, the most distinct films released within ``days`` days, and when that period began first.
+
+    Of a film's release dates in a period, the first one counts.  So a release on
+    day d counts for the periods that begin after the film's release before it, and
+    at most ``days - 1`` days before d.  Adding up where these ranges begin and end
+    gives the films of every period.  They are summed by company and day before the
+    window, so a company has one row a calendar day at most, however many films.
+    """
+    releases = film.where(F.col("production_company").isNotNull() & F.col("date_published").isNotNull()).select(
+        "production_company", "id", F.unix_date("date_published").alias("day")
+    ).distinct()
+    before = F.lag("day").over(Window.partitionBy("production_company", "id").orderBy("day"))
+    begins = F.greatest(F.col("day") - days + 1, F.coalesce(before + 1, F.col("day") - days + 1))
+    none = F.lit(None).cast("int")
+    events = F.array(
+        F.struct(F.col("begins").alias("day"), F.lit(1).alias("change"), none.alias("release")),
+        F.struct(F.col("day").alias("day"), F.lit(0).alias("change"), F.col("day").alias("release")),
+        F.struct((F.col("day") + 1).alias("day"), F.lit(-1).alias("change"), none.alias("release")),
+    )
+    by_day = (
+        releases.withColumn("begins", begins)
+        .select("production_company", F.explode(events).alias("e"))
+        .groupBy("production_company", "e.day")
+        .agg(F.sum("e.change").alias("change"), F.max("e.release").alias("release"))
+    )
+    in_order = Window.partitionBy("production_company").orderBy("day")
+    periods = by_day.select(
+        "production_company",
+        "release",
+        F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("films"),
+        F.max("release").over(in_order.rangeBetween(0, days - 1)).alias("last"),
+    )
+    best = periods.where("release is not null").groupBy("production_company").agg(
+        F.max(F.struct("films", (-F.col("release")).alias("first"), "last")).alias("best")
+    )
+    return best.select(
+        "production_company",
+        F.col("best.films").cast("bigint").alias("films"),
+        F.date_from_unix_date(-F.col("best.first")).alias("first_release"),
+        F.date_from_unix_date("best.last").alias("last_release"),
+    )

@@ -40,7 +40,8 @@ def _location(spark: SparkSession, database: str) -> str:
     return {r[0]: r[1] for r in info}["Location"].rstrip("/")
 
 
-def _declare(spark: SparkSession, database: str, name: str, ddl: str) -> None:
+def declare(spark: SparkSession, database: str, name: str, ddl: str) -> None:
+    """Create an empty table unless there is one of its name."""
     where = f"{_location(spark, database)}/{name}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet LOCATION '{where}'")
 
@@ -57,7 +58,7 @@ def declare_tables(spark: SparkSession, database: str, only: tuple[str, ...] | N
     tables |= {QUARANTINE: _quarantine_ddl()} | {name: STAR[name].ddl() for name in STAR_ORDER}
     names = list(only or tables)
     for name in names:
-        _declare(spark, database, name, tables[name])
+        declare(spark, database, name, tables[name])
     return names
 
 
@@ -87,7 +88,7 @@ def insert_columns(df: DataFrame, database: str, name: str, ddl: str) -> str:
     spark = df.sparkSession
     version = f"{name}_{uuid.uuid4().hex}"
     folder = f"{_location(spark, database)}/{version}"
-    _declare(spark, database, version, ddl)
+    declare(spark, database, version, ddl)
     spark.sql(f"INSERT INTO {database}.{version} ({', '.join(df.columns)}) SELECT * FROM {{rows}}", rows=df)
     spark.sql(f"DROP TABLE {database}.{version}")
     change_over(spark, database, name, folder)
@@ -133,7 +134,7 @@ def current_version(spark: SparkSession, database: str) -> dict[str, list[str]]:
 def publish(spark: SparkSession, database: str, folders: dict[str, list[str]]) -> None:
     """Make written folders the current star, in one step; then let the tables' names follow."""
     ddl = "name string, layer int, folder string"
-    _declare(spark, database, VERSION, ddl)
+    declare(spark, database, VERSION, ddl)
     rows = [(name, layer, folder) for name, layers in folders.items() for layer, folder in enumerate(layers)]
     write_table(spark.createDataFrame(rows, ddl).coalesce(1), database, VERSION)
     for name in STAR_ORDER:
