@@ -318,6 +318,11 @@ def dimension_name_audit(spark, root):
     return audits.dimension_name_audit(c.dim_genre, c.dim_location)
 
 
+def key_discovery(spark, root):
+    c = Catalogue(spark, root)
+    return audits.key_discovery(dict(c.loaded.items()) | {"fact_movies": c.fact_movies})
+
+
 def null_audit(spark, root):
     return audits.null_audit(Catalogue(spark, root).star)
 
@@ -422,10 +427,8 @@ def star_rerun_check(spark, root):
     return reduce(DataFrame.unionByName, changes)
 
 
-def dashboard_refresh(spark, root):
-    """Write the star once and answer the eight reports from its tables, one row a figure."""
-    database = _database()
-    star_refresh(spark, root, database=database)
+def _dashboard(spark, database):
+    """Every figure of the eight reports over a written star, one row each."""
     keys = {
         top_movies: ["title"],
         prolific_people: ["name", "role_category"],
@@ -446,6 +449,22 @@ def dashboard_refresh(spark, root):
     return reduce(DataFrame.unionByName, figures)
 
 
+def dashboard_refresh(spark, root):
+    """Write the star once and answer the eight reports from its tables, one row a figure."""
+    database = _database()
+    star_refresh(spark, root, database=database)
+    return _dashboard(spark, database)
+
+
+def dashboard_changes(spark, root):
+    """Every report figure that is new, gone or different once the second delivery has updated the star."""
+    database = _database()
+    star_refresh(spark, root, database=database)
+    before = _dashboard(spark, database)  # keeps reading the version that is current now
+    star_update(spark, root, database)
+    return reports.figure_changes(before, _dashboard(spark, database))
+
+
 def decade_ratings(spark, root, database=None):
     star = _star(spark, root, database)
     return reports.decade_ratings(star.fact_rows, star.dim_time)

@@ -9,7 +9,7 @@ from reelstar.operators.audits import (
     orphan_rows,
 )
 from reelstar.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, lookup
-from reelstar.operators.keys import surrogate_key
+from reelstar.operators.keys import smallest_keys, surrogate_key
 from reelstar.operators.ranking import NULLS_FIRST, NULLS_LAST, ascending, descending, top_k
 
 __all__ = [
@@ -26,6 +26,7 @@ __all__ = [
     "null_counts",
     "one_edit_apart",
     "orphan_rows",
+    "smallest_keys",
     "surrogate_key",
     "top_k",
 ]

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window, functions as F
 
-from reelstar.session import ensure_checkpoint_dir, shuffle_partitions
+from reelstar.session import ensure_checkpoint_dir, fresh_folder, shuffle_partitions
+
+# Rows on which column sets are tried first.  Two that agree there rule a set out for the whole table.
+TRIAL_ROWS = 100_000
 
 
 def surrogate_key(values: DataFrame, column: str, key: str, partitions: int | None = None) -> DataFrame:
@@ -36,3 +41,33 @@ def surrogate_key(values: DataFrame, column: str, key: str, partitions: int | No
     return ranged.join(F.broadcast(offsets), "_range").select(
         (F.col("_offset") + within).cast("int").alias(key), F.col(column)
     )
+
+
+def _unique_sets(rows: DataFrame, candidates: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
+    """The candidates in whose columns no two of the distinct ``rows`` agree, tested in one pass."""
+    if not candidates:
+        return []
+    columns = rows.columns
+    groups = rows.groupingSets(candidates, *columns).agg(F.count(F.lit(1)).alias("rows"), F.grouping_id().alias("set"))
+    repeated = {r.set for r in groups.where("rows > 1").select("set").distinct().collect()}  # one for each candidate at most
+    number = {c: sum(1 << i for i, column in enumerate(reversed(columns)) if column not in c) for c in candidates}
+    return [c for c in candidates if number[c] not in repeated]
+
+
+def smallest_keys(df: DataFrame) -> list[tuple[str, ...]]:
+    """All column sets that tell the distinct rows apart and of which no smaller part does; NULL equals NULL.
+
+    Sets are tried by size, and only if they contain no key found so far.  Most
+    fail on a few rows already, so few are tried on all of them.
+    """
+    spark = df.sparkSession
+    folder = fresh_folder(spark, "distinct-rows")
+    df.distinct().write.parquet(folder)
+    rows = spark.read.schema(df.schema).parquet(folder)
+    if rows.isEmpty():
+        return []
+    keys: list[tuple[str, ...]] = []
+    for size in range(1, len(df.columns) + 1):
+        open_sets = [c for c in combinations(df.columns, size) if not any(set(key) <= set(c) for key in keys)]
+        keys += _unique_sets(rows, _unique_sets(rows.limit(TRIAL_ROWS), open_sets))
+    return keys

@@ -13,6 +13,7 @@ from reelstar.operators import (
     name_collisions,
     null_counts,
     orphan_rows,
+    smallest_keys,
 )
 from reelstar.plans.star import Star
 from reelstar.schemas import INPUTS, STAR
@@ -102,3 +103,10 @@ def null_audit(star: Star) -> DataFrame:
 def type_audit(delivered: Inputs) -> DataFrame:
     """Per input column: non-NULL delivered values that break the declared type or length."""
     return _union([bad_value_counts(df, INPUTS[name]) for name, df in delivered.items()])
+
+
+def key_discovery(tables: dict[str, DataFrame]) -> DataFrame:
+    """``table_name`` and ``key_columns`` of every smallest column set that really identifies a table's rows."""
+    keys = [(name, list(key)) for name, table in tables.items() for key in smallest_keys(table)]
+    spark = next(iter(tables.values())).sparkSession
+    return spark.createDataFrame(keys, "table_name string, key_columns array<string>")

@@ -352,3 +352,22 @@ def busiest_periods(film: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
         F.date_from_unix_date(-F.col("best.first")).alias("first_release"),
         F.date_from_unix_date("best.last").alias("last_release"),
     )
+
+
+def figure_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Report figures that are added, removed or changed from one dashboard to the next.
+
+    Sums of the same numbers may differ in their last digits with the order of
+    adding, so means within one part in 10**12 are equal.  NULL is a value of its own.
+    """
+    sides = before.withColumn("side", F.lit("old")).unionByName(after.withColumn("side", F.lit("new")))
+    held = {side: F.bool_or(F.col("side") == side).alias(f"has_{side}") for side in ("old", "new")}
+    values = {side: F.max(F.when(F.col("side") == side, F.col("value"))).alias(f"{side}_value") for side in ("old", "new")}
+    both = sides.groupBy("report", "group_values", "measure").agg(*held.values(), *values.values())
+    old, new = F.col("old_value"), F.col("new_value")
+    near = F.col("measure").startswith("average") & (F.abs(old - new) <= 1e-12 * F.greatest(F.abs(old), F.abs(new)))
+    change = (
+        F.when(~F.col("has_old"), "added").when(~F.col("has_new"), "removed").when(~(old.eqNullSafe(new) | F.coalesce(near, F.lit(False))), "changed")
+    )
+    rows = both.withColumn("change", change).where("change is not null")
+    return rows.select("report", "group_values", "measure", "change", "old_value", "new_value")

@@ -108,19 +108,43 @@ def load(df: DataFrame, spec: TableSpec, policy: str | None = None) -> DataFrame
     raise ValueError(f"unknown load policy {policy}")
 
 
+# Deliveries that passed their check, by their files with sizes and times.
+_passed: set[tuple] = set()
+MOST_FILES = 1000
+
+
+def _files(df: DataFrame) -> tuple | None:
+    """The files that ``df`` reads, as they are now; ``None`` without files, or where listing them takes longer than a check."""
+    names = sorted(df.inputFiles())
+    if not 0 < len(names) <= MOST_FILES:
+        return None
+    spark = df.sparkSession
+    settings, path = spark._jsc.hadoopConfiguration(), spark._jvm.org.apache.hadoop.fs.Path
+    found = [(name, path(name)) for name in names]
+    states = [(name, where.getFileSystem(settings).getFileStatus(where)) for name, where in found]
+    return tuple((name, state.getLen(), state.getModificationTime()) for name, state in states)
+
+
 def accepted(df: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows as the input's load leaves them, for queries that write no staging table.
 
     A strict or ragged input is checked in one pass over all its columns, and a
-    bad value raises :class:`LoadError`.  The rows returned are only typed, so
-    a query still reads just the columns that it needs.
+    bad value raises :class:`LoadError`.  Files that have passed are not checked
+    again until they change.  The rows returned are only typed, so a query still
+    reads just the columns that it needs.
     """
     policy = LOAD_POLICY[spec.name]
     if policy == TOLERANT:
         return load_tolerant(df, spec)
-    bad = df.select(check(df, spec, count_fields=policy == STRICT).problem.alias("problem")).where("problem is not null").first()
-    if bad:
-        raise LoadError(f"strict load of {spec.name}: bad value in column {bad.problem}")
+    files = _files(df)
+    delivery = (spec, tuple(df.dtypes), files)
+    if delivery not in _passed:
+        problem = check(df, spec, count_fields=policy == STRICT).problem
+        bad = df.agg(F.max(problem)).first()[0]
+        if bad:
+            raise LoadError(f"strict load of {spec.name}: bad value in column {bad}")
+        if files:
+            _passed.add(delivery)
     cols = []
     for name in spec.column_names:
         _, value = typed_value(df, name, spec)

@@ -1,12 +1,14 @@
-"""Ranks, histories, busiest periods and likely misspellings against plain Python over small made-up rows."""
+"""Ranks, histories, busiest periods, likely misspellings and keys against plain Python over small made-up rows."""
 
 from __future__ import annotations
 
 import datetime as dt
 import random
+from itertools import combinations
 
 import numpy as np
 
+from reelstar.operators import smallest_keys
 from reelstar.plans import diagnostics, history, network, reports
 from reelstar.schemas import PERSON
 
@@ -78,3 +80,26 @@ def test_names_one_edit_apart(spark):
     count = {name: len({i for i, n in people if n == name}) for name in names}
     want = {(a, b, count[a], count[b]) for a in names for b in names if a < b and one_edit(a, b)}
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_smallest_keys_match_an_exhaustive_search(spark):
+    rng = random.Random(5)
+    columns = ["a", "b", "c", "d", "e"]
+    schema = ", ".join(f"{c} string" for c in columns)
+    for spread in (3, 6):
+        rows = {tuple(rng.choice([None, *map(str, range(spread))]) for _ in columns) for _ in range(25)}
+        unique = [set(s) for n in range(1, 6) for s in combinations(range(5), n) if len({tuple(r[i] for i in s) for r in rows}) == len(rows)]
+        want = {tuple(columns[i] for i in sorted(s)) for s in unique if not any(t < s for t in unique)}
+        assert set(smallest_keys(spark.createDataFrame([*rows, *rows], schema))) == want
+    assert smallest_keys(spark.createDataFrame([("x",) * 5] * 2, schema)) == [(c,) for c in columns]
+    assert smallest_keys(spark.createDataFrame([], schema)) == []
+
+
+def test_changed_figures(spark):
+    schema = "report string, group_values array<string>, measure string, value double"
+    before = [("r", ["a", None], "total", 1.0), ("r", ["b"], "average_x", 1.0), ("r", ["c"], "total", None), ("r", ["d"], "total", 2.0), ("r", ["g"], "total", 3.0)]
+    after = [("r", ["a", None], "total", 1.0), ("r", ["b"], "average_x", 1.0 + 1e-15), ("r", ["c"], "total", 0.0), ("r", ["e"], "total", None), ("r", ["g"], "total", 4.0)]
+    got = reports.figure_changes(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema)).collect()
+    assert {(r.group_values[0], r.change, r.old_value, r.new_value) for r in got} == {
+        ("c", "changed", None, 0.0), ("d", "removed", 2.0, None), ("e", "added", None, None), ("g", "changed", 3.0, 4.0),
+    }

@@ -9,7 +9,7 @@ import pytest
 
 from reelstar import jobs
 from reelstar.functions import parse_money, text_to_type
-from reelstar.plans import warehouse
+from reelstar.plans import audits, warehouse
 from reelstar.schemas import DIM_PERSON, FILM, INPUTS, PERSON, STAR
 from reelstar.sources import loading
 from reelstar.sources.landing import new_null_token, read_landing, write_landing
@@ -108,6 +108,34 @@ def test_declared_tables_have_their_columns_and_defaults(spark, scratch):
     assert "DEFAULT 0" in spark.sql("SHOW CREATE TABLE declared.person_staging").first()[0]
 
 
+def test_declared_texts_keep_their_lengths(spark, scratch):
+    warehouse.create_namespace(spark, "lengths", scratch)
+    warehouse.declare_tables(spark, "lengths")
+    declared = {f"{name}_staging": spec for name, spec in INPUTS.items()} | STAR
+    for name, spec in declared.items():
+        kinds = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE lengths.{name}").collect()}
+        assert {c: kinds[c] for c in spec.column_names} == {c.name: f"varchar({c.length})" if c.length else c.spark_type.simpleString() for c in spec.columns}
+
+
+def test_changed_files_are_checked_again(spark, root, scratch):
+    for name, table in read_inputs(spark, root).items():
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    jobs.gross_parse(spark, scratch).count()
+    longer = spark.read.parquet(f"{root}/film.parquet").limit(1).withColumn("title", F.lit(LONG_TITLE))
+    longer.write.mode("append").parquet(f"{scratch}/film.parquet")
+    with pytest.raises(LoadError):
+        jobs.gross_parse(spark, scratch)
+
+
+def test_names_that_differ_in_case_accents_or_trailing_spaces_collide(spark):
+    genres = spark.createDataFrame(enumerate(["Drama", "drama ", "DRÁMA", "Sci-Fi", "Sci Fi", " Drama", None]), "genre_id long, genre_name string")
+    places = spark.createDataFrame(enumerate(["Perú", "PERU", "Peru, USA", "Chile"]), "location_id long, country string")
+    found = [tuple(r) for r in audits.dimension_name_audit(genres, places).collect()]
+    assert len(found) == 2
+    values = {frozenset(next(v for v in row if isinstance(v, list))) for row in found}
+    assert values == {frozenset({"Drama", "drama ", "DRÁMA"}), frozenset({"Perú", "PERU"})}
+
+
 def test_texts_like_null_markers_survive_an_export(spark, scratch):
     texts = ["\\N", "", None, " NULL ", "a\nb", 'q"', ",", "\\", "é"]
     people = spark.createDataFrame([(str(i), t, 0, None, t) for i, t in enumerate(texts)], DIM_PERSON.schema)
