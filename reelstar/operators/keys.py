@@ -66,8 +66,9 @@ def smallest_keys(df: DataFrame) -> list[tuple[str, ...]]:
     rows = spark.read.schema(df.schema).parquet(folder)
     if rows.isEmpty():
         return []
+    few = rows.limit(TRIAL_ROWS + 1).count() <= TRIAL_ROWS
     keys: list[tuple[str, ...]] = []
     for size in range(1, len(df.columns) + 1):
         open_sets = [c for c in combinations(df.columns, size) if not any(set(key) <= set(c) for key in keys)]
-        keys += _unique_sets(rows, _unique_sets(rows.limit(TRIAL_ROWS), open_sets))
+        keys += _unique_sets(rows, open_sets if few else _unique_sets(rows.limit(TRIAL_ROWS), open_sets))
     return keys

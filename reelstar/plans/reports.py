@@ -365,7 +365,7 @@ def figure_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     values = {side: F.max(F.when(F.col("side") == side, F.col("value"))).alias(f"{side}_value") for side in ("old", "new")}
     both = sides.groupBy("report", "group_values", "measure").agg(*held.values(), *values.values())
     old, new = F.col("old_value"), F.col("new_value")
-    near = F.col("measure").startswith("average") & (F.abs(old - new) <= 1e-12 * F.greatest(F.abs(old), F.abs(new)))
+    near = F.col("measure").rlike("^(average|avg)_") & (F.abs(old - new) <= 1e-12 * F.greatest(F.abs(old), F.abs(new)))
     change = (
         F.when(~F.col("has_old"), "added").when(~F.col("has_new"), "removed").when(~(old.eqNullSafe(new) | F.coalesce(near, F.lit(False))), "changed")
     )
