@@ -15,7 +15,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.plans import approx, audits, diagnostics, history, network, reports, updates, warehouse
+from reelstar.plans import approx, audits, diagnostics, history, network, reports, summaries, updates, warehouse
 from reelstar.plans import star as star_plan
 from reelstar.schemas import DIM_PERSON, LOAD_POLICY, STAR, TOLERANT, staging_name
 from reelstar.session import fresh_folder
@@ -488,6 +488,14 @@ def busiest_year(spark, root):
     return reports.busiest_periods(Catalogue(spark, root).loaded.film)
 
 
+def rating_quantiles(spark, root, out=None):
+    """Write the monthly summaries of ratings and votes, and answer every year from them."""
+    x = Catalogue(spark, root).loaded
+    folder = out or fresh_folder(spark, "rating-summaries")
+    summaries.monthly_summaries(x.film, x.film_genre, x.film_rating).write.parquet(folder)
+    return summaries.rating_quantiles(spark.read.parquet(folder))
+
+
 def people_rank(spark, root):
     x = Catalogue(spark, root).loaded
     return network.people_rank(network.film_credits(x.film, x.film_director, x.film_role))

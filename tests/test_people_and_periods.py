@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 
 from reelstar.operators import smallest_keys
-from reelstar.plans import diagnostics, history, network, reports
+from reelstar.plans import diagnostics, history, network, reports, summaries
 from reelstar.schemas import PERSON
 
 
@@ -103,3 +103,21 @@ def test_changed_figures(spark):
     assert {(r.group_values[0], r.change, r.old_value, r.new_value) for r in got} == {
         ("c", "changed", None, 0.0), ("d", "removed", 2.0, None), ("e", "added", None, None), ("g", "changed", 3.0, 4.0),
     }
+
+
+def test_quantiles_from_monthly_summaries(spark):
+    rng = random.Random(6)
+    days = {f"t{i}": dt.date(rng.choice([2000, 2001]), rng.randrange(1, 13), 5) for i in range(4000)}
+    film = spark.createDataFrame([*days.items(), ("t0", days["t0"]), ("t9999", None)], "id string, date_published date")
+    genre = spark.createDataFrame([(i, g) for i in days for g in ("A", "B", None)[: rng.randrange(1, 4)]], "movie_id string, genre string")
+    votes = {i: int(rng.paretovariate(1) * 10) for i in days}
+    rating = spark.createDataFrame([(i, 5.0, v) for i, v in votes.items()] * 2 + [("t9999", 1.0, 1)], "movie_id string, avg_rating double, total_votes int")
+    stored = summaries.monthly_summaries(film, genre, rating)
+    got = {(r.genre, r.year, r.measure): r for r in summaries.rating_quantiles(stored).collect()}
+    of_genre = {g: {r.movie_id for r in genre.where(f"genre = '{g}'").collect()} for g in "AB"}
+    assert len(got) == 12
+    for (g, year, measure), row in got.items():
+        values = np.array([votes[i] if measure == "votes" else 5.0 for i in of_genre[g] if year in (None, days[i].year)])
+        assert row["items"] == len(values)
+        for name, q in summaries.QUANTILES.items():
+            assert (values < row[name]).mean() <= q + 0.01 and (values <= row[name]).mean() >= q - 0.01
