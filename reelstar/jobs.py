@@ -501,6 +501,11 @@ def people_rank(spark, root):
     return network.people_rank(network.film_credits(x.film, x.film_director, x.film_role))
 
 
+def degrees_of_separation(spark, root):
+    x = Catalogue(spark, root).loaded
+    return network.degrees_of_separation(network.film_credits(x.film, x.film_director, x.film_role))
+
+
 def person_history(spark, root, out=None):
     """Write the history of people over both deliveries."""
     deliveries = [staged(read_inputs(spark, root, suffix=suffix)).person for suffix in ("", UPDATE)]

@@ -34,6 +34,24 @@ def test_rank_solves_its_equations(spark):
     assert network.people_rank(network.film_credits(film.limit(0), director, role)).count() == 0
 
 
+def test_steps_between_people(spark):
+    rng = random.Random(7)
+    pairs = {(f"f{rng.randrange(45)}", f"p{rng.randrange(60):02}") for _ in range(95)}
+    pairs |= {(f"chain{i}", f"q{j}") for i in range(6) for j in (i, i + 1)} | {("chain0", "p00"), ("alone", "r"), ("apart", "s"), ("apart", "t")}
+    films = {p: {f for f, q in pairs if q == p} for _, p in pairs}
+    want = dict.fromkeys(films)
+    layer, steps = [min(films, key=lambda p: (-len(films[p]), p))], 0
+    while layer:
+        want |= dict.fromkeys(layer, steps)
+        layer, steps = [p for p in films if want[p] is None and any(films[p] & films[q] for q in layer)], steps + 1
+    assert None in want.values() and steps > 6
+
+    credits = spark.createDataFrame(sorted(pairs), "movie_id string, name_id string")
+    got = [tuple(r) for r in network.degrees_of_separation(credits).collect()]
+    assert len(got) == len(want) and dict(got) == want
+    assert network.degrees_of_separation(credits.limit(0)).count() == 0
+
+
 def test_history_gives_back_every_state(spark, scratch):
     rng = random.Random(2)
     deliveries, states, now = [], [], set()
