@@ -13,7 +13,8 @@ windows are compared by their hashes instead, in three passes over the texts:
 2. Windows with such an anchor meet at the anchor and are compared.  A task
    answers for the windows that it has seen before and sends only the first of
    each kind, so a passage that a third of all documents share arrives once
-   from each task.
+   from each task.  A phrase that many texts have among other words is the
+   anchor of as many different windows.  Those meet at their own hashes.
 3. The found spans go back to their documents and are cut out.
 """
 
@@ -33,6 +34,12 @@ from reelstar.llm.words import Words, mix, split_words, text_slices, window_hash
 WINDOW = 20
 ANCHOR = 8
 
+#: Windows whose anchor may occur this often meet at their own hash instead.
+FREQUENT = 64
+
+#: A task compares this many candidate windows at a time.
+HELD_WINDOWS = 1 << 22
+
 
 def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     """The smallest of every ``size`` neighbours."""
@@ -171,22 +178,27 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     read as one document's, in any order.
     """
     rows = docs.select(F.coalesce(docs[key].cast("long"), F.lit(-(1 << 63))).alias("key"), docs[text].alias("text"))
-    filled = repeat_filter(rows.select("text"), _anchors(size))
+    filled = repeat_filter(rows.select("text"), _anchors(size), levels=(2, FREQUENT))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
+        count = 0
         for batch in batches:
             keys = batch["key"].to_numpy()
             for low, high in text_slices(batch["text"]):
                 words = split_words(batch["text"].slice(low, high - low))
                 windows, anchors, at = _windows(words, size)
                 keep = filled.may_repeat(_anchor_values(anchors))
-                text_of = np.searchsorted(words.first, at[keep], "right") - 1
-                held.append((anchors[keep], windows[keep], keys[low:high][text_of], at[keep] - words.first[text_of]))
-        if sum(len(x[0]) for x in held):
-            columns = [np.concatenate(x) for x in zip(*held)]
-            held.clear()
-            yield from _local_entries(*columns, size)
+                anchors, windows, at = anchors[keep], windows[keep], at[keep]
+                anchors = np.where(filled.may_repeat(_anchor_values(anchors), 1), windows, anchors)
+                text_of = np.searchsorted(words.first, at, "right") - 1
+                held.append((anchors, windows, keys[low:high][text_of], at - words.first[text_of]))
+                count += len(at)
+                if count >= HELD_WINDOWS:
+                    yield from _local_entries(*map(np.concatenate, zip(*held)), size)
+                    held, count = [], 0
+        if count:
+            yield from _local_entries(*map(np.concatenate, zip(*held)), size)
 
     found = (
         rows.mapInArrow(compare, _ENTRY_SCHEMA)
