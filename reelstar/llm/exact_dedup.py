@@ -19,8 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.llm.repeat_filter import repeat_filter
+from reelstar.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast
 from reelstar.session import fresh_folder
 
+#: A text with this many copies is hot: its rows must not meet in one task.
+HOT_COPIES = 1_000_000
+
 
 def _text_hash(text: str) -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
@@ -46,6 +50,19 @@ def _repeat_test(hashes: DataFrame):
     return repeated
 
 
+def _with_group(rows: DataFrame, groups: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, hot: int = HOT_COPIES) -> DataFrame:
+    """``rows`` with the columns of their group, without bringing the rows of a hot one together.
+
+    Few groups are sent to the rows.  Of many groups the hot ones are, which are
+    at most one for each ``hot`` rows, and the others are joined by a shuffle.
+    """
+    if fits_broadcast(groups, max_rows):
+        return rows.join(F.broadcast(groups), "sha")
+    large = groups.where(F.col("group_size") >= hot)
+    large = F.broadcast(large) if fits_broadcast(large, max_rows) else large
+    return rows.join(large, "sha").unionByName(rows.join(large, "sha", "left_anti").join(groups, "sha"))
+
+
 def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: its text's hash, group size and the row that stays.
 
@@ -58,8 +75,8 @@ def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     folder = fresh_folder(spark, "text-hashes")
     docs.select(
         F.col(key).alias("key"), _text_hash(text).alias("hash"), F.unhex(_text_sha256(text)).alias("sha")
-    ).write.parquet(folder)
-    rows = spark.read.parquet(folder)
+    ).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
     repeated = _repeat_test(rows.select("hash"))
     rows = rows.select("key", "sha", repeated("hash").alias("repeated"))
     single = rows.where(~F.col("repeated")).select(
@@ -67,7 +84,8 @@ def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     )
     again = rows.where("repeated")
     groups = again.groupBy("sha").agg(F.max("key").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    resolved = again.join(groups, "sha").select("key", "keep_id", "group_size", "sha")
+    groups.write.parquet(f"{folder}/groups")
+    resolved = _with_group(again, spark.read.parquet(f"{folder}/groups")).select("key", "keep_id", "group_size", "sha")
     return single.unionByName(resolved).select(
         F.col("key").alias(key),
         "keep_id",
