@@ -7,8 +7,9 @@ bulk of the vectors: starting from medians, mean and covariance are taken anew
 over the ``CORE`` share of rows that lie nearest by the last estimate.  A
 document too far from the bulk by its Mahalanobis distance is rejected.
 
-The estimates are aggregations over all rows.  No group is gathered anywhere,
-so one source may hold most of the corpus.
+The estimates are aggregations over all rows, partial before they are shuffled,
+and are sent to the rows.  No group is gathered anywhere, so one source may hold
+most of the corpus.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.llm.words import mix, range_hashes_of_bytes, split_words, text_slices, window_hashes
+from reelstar.operators.joins import lookup
 from reelstar.session import fresh_folder
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks")
@@ -157,7 +159,7 @@ def _cells(rows: DataFrame, by: tuple[str, ...]) -> DataFrame:
     for depth in range(len(by) - 1, -1, -1):
         few = rows.groupBy("cell").count().where(F.col("count") < GROUP_ROWS).select("cell", F.lit(True).alias("few"))
         wider = F.to_json(F.array(*(F.col(c).cast("string") for c in by[:depth]), F.lit("other")))
-        rows = rows.join(few, "cell", "left").withColumn("cell", F.when(F.col("few"), wider).otherwise(F.col("cell"))).drop("few")
+        rows = rows.join(lookup(few), "cell", "left").withColumn("cell", F.when(F.col("few"), wider).otherwise(F.col("cell"))).drop("few")
     return rows
 
 
@@ -190,11 +192,12 @@ def robust_outliers(
     groups = medians.withColumn("products", F.array(*squares))
     for step in range(STEPS + 1):
         _inverted(groups, size).write.parquet(f"{folder}/step-{step}")
-        estimates = spark.read.parquet(f"{folder}/step-{step}")
+        estimates = lookup(spark.read.parquet(f"{folder}/step-{step}"))
         measured = rows.join(estimates, "cell").withColumn("square", _distance(size)).drop("center", "inverse")
         if step < STEPS:
             core = measured.groupBy("cell").agg(quantile("square", CORE).alias("edge"), F.bool_or(shapes).alias("some"))
-            near = measured.join(core, "cell").where((F.col("square") <= F.col("edge")) & (shapes | ~F.col("some")))
+            core.write.parquet(f"{folder}/core-{step}")
+            near = measured.join(lookup(spark.read.parquet(f"{folder}/core-{step}")), "cell").where((F.col("square") <= F.col("edge")) & (shapes | ~F.col("some")))
             products = [F.avg(F.col(a) * F.col(b)) for a in names for b in names]
             groups = near.groupBy("cell").agg(F.array(*map(F.avg, names)).alias("center"), F.array(*products).alias("products"))
     return measured.withColumn("distance", F.sqrt(F.greatest("square", F.lit(0.0)))).drop("square", "cell", *names)
