@@ -6,8 +6,11 @@ a filter of fixed size that tells which may occur again and which often, so
 that the prefix of an ordinary text holds nothing that another text has.
 
 Candidates are sets that share a prefix n-gram and pass three bounds on their
-overlap: from their sizes, from the n-gram's place in both, and from how the
-n-grams of each fall into hash bins.  Every pair left is verified once.
+overlap: from their sizes, from the n-gram's place in both, and from marks that
+all their n-grams leave.  Each n-gram flips one of ``MARKS`` bits, so two sets
+differ in at least as many n-grams as bits.  The join itself applies all three:
+texts made of the same few sentences share n-grams, but no pair of them is
+written.  Every pair left is verified once.
 
 A group of thousands of similar texts has millions of such pairs.  It is found
 without them: in each of ``ROUNDS`` rounds, sets that share an n-gram are only
@@ -32,7 +35,7 @@ from reelstar.session import fresh_folder
 
 NGRAM = 5
 PERCENT = 80
-BINS = 32
+MARKS = 512
 ROUNDS = 2
 
 #: An n-gram hit this often counts as frequent and comes last.
@@ -64,6 +67,12 @@ def _set_hash(grams: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0])
 
 
+def _marks(grams: np.ndarray) -> np.ndarray:
+    """The bits that an odd number of the n-grams flip, in 64-bit numbers."""
+    flips = np.bincount((grams % np.uint64(MARKS)).astype(np.int64), minlength=MARKS) & 1
+    return np.packbits(flips.astype(bool)).view(np.int64)
+
+
 def _new_sets(size: int):
     """Draws the n-grams of texts, once for equal sets in a task."""
 
@@ -90,8 +99,8 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Every row's key, set size ``n`` and set hash ``node``, null for the empty set.
 
     Where a prefix has n-grams that may be shared, the first row with that set
-    in a task also has them as ``prefix``, all n-grams as ``grams``, and the
-    number of those in each hash bin as ``bins``.
+    in a task also has them as ``prefix``, all n-grams as ``grams``, and the bits
+    that these flip as ``marks``.
     """
     filled = repeat_filter(docs.select("text"), _new_sets(size), _PROBES, _LEVELS)
 
@@ -103,7 +112,7 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 ends = np.cumsum([len(x) for x in sets])
                 every = np.concatenate(sets)
                 often = sum(filled.may_repeat(every, level).astype(np.uint8) for level in range(len(_LEVELS)))
-                nodes, prefixes, kept, bins = [], [], [], []
+                nodes, prefixes, kept, marks = [], [], [], []
                 for grams, end in zip(sets, ends):
                     node = _set_hash(grams) if len(grams) else None
                     nodes.append(node)
@@ -114,7 +123,7 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     seen.add(node)
                     prefixes.append(shared.view(np.int64) if new else None)
                     kept.append(grams.view(np.int64) if new else None)
-                    bins.append(np.bincount(grams >> np.uint64(59), minlength=BINS) if new else None)
+                    marks.append(_marks(grams) if new else None)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["key"].slice(low, high - low),
@@ -122,13 +131,13 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
                         pa.array(nodes, pa.int64()),
                         pa.array(prefixes, pa.list_(pa.int64())),
                         pa.array(kept, pa.list_(pa.int64())),
-                        pa.array(bins, pa.list_(pa.int64())),
+                        pa.array(marks, pa.list_(pa.int64())),
                     ],
-                    ["key", "n", "node", "prefix", "grams", "bins"],
+                    ["key", "n", "node", "prefix", "grams", "marks"],
                 )
 
     kind = docs.schema["key"].dataType.simpleString()
-    columns = f"key {kind}, n long, node long, prefix array<long>, grams array<long>, bins array<long>"
+    columns = f"key {kind}, n long, node long, prefix array<long>, grams array<long>, marks array<long>"
     return docs.mapInArrow(describe, columns)
 
 
@@ -147,13 +156,19 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return sizes & (F.least(n - i, m - j) >= _overlap(n, m, percent))
 
 
+def _near(n: Column, m: Column, marks: Column, others: Column, percent: int) -> Column:
+    """Whether sets of n and m with these marks can be similar."""
+    apart = [F.bit_count(marks[i].bitwiseXOR(others[i])) for i in range(MARKS // 64)]
+    return sum(apart[1:], apart[0]) <= n + m - 2 * _overlap(n, m, percent)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar."""
-    small = {x: sets.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("bins").alias(f"bins_{x}")) for x in "ab"}
+    small = {x: sets.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("marks").alias(f"marks_{x}")) for x in "ab"}
     grams = {x: sets.select(F.col("node").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab"}
-    apart = F.aggregate(F.zip_with("bins_a", "bins_b", lambda x, y: F.abs(x - y)), F.lit(0).cast("long"), lambda s, x: s + x)
     total = F.col("n_a") + F.col("n_b")
-    near = pairs.join(small["a"], "a").join(small["b"], "b").where(apart <= total - 2 * _overlap(F.col("n_a"), F.col("n_b"), percent))
+    alike = _near(F.col("n_a"), F.col("n_b"), F.col("marks_a"), F.col("marks_b"), percent)
+    near = pairs.join(small["a"], "a").join(small["b"], "b").where(alike)
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     both = near.select("a", "b", total.alias("total")).join(grams["a"], "a").join(grams["b"], "b")
     return both.where((100 + percent) * shared >= percent * F.col("total")).select("a", "b")
@@ -175,12 +190,12 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     _describe(rows, size, percent).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    found = rows.where("prefix is not null").select("node", "n", "prefix", "grams", "bins")
+    found = rows.where("prefix is not null").select("node", "n", "prefix", "grams", "marks")
     found.dropDuplicates(["node"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     own = _prefix_size(F.col("n"), percent) - F.size("prefix")
-    entries = sets.select("node", "n", own.alias("own"), F.posexplode("prefix").alias("at", "gram"))
-    entries = entries.select("gram", "node", "n", "own", (F.col("own") + F.col("at")).alias("place"))
+    entries = sets.select("node", "n", own.alias("own"), "marks", F.posexplode("prefix").alias("at", "gram"))
+    entries = entries.select("gram", "node", "n", "own", "marks", (F.col("own") + F.col("at")).alias("place"))
 
     entry = F.struct("own", "n", "node", "place", "label")
     label, links, tested = F.col("label"), None, None
@@ -193,10 +208,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
             met = rest.select("gram", entry.alias("x"), "main").join(hubs, "gram")
             met = met.select("x", F.explode(F.array_distinct(F.array("main", "next"))).alias("y"))
         else:
-            others = labelled.select(F.col("gram").alias("shared"), entry.alias("y"))
+            others = labelled.select(F.col("gram").alias("shared"), entry.alias("y"), F.col("marks").alias("y_marks"))
             either = (F.col("y.label") == F.col("main.label")) | (F.col("x.node") < F.col("y.node"))
             wanted = (F.col("x.label") != F.col("y.label")) & either & _possible("x", "y", percent)
-            met = rest.select("gram", entry.alias("x"), "main").join(others, (F.col("gram") == F.col("shared")) & wanted)
+            wanted &= _near(F.col("x.n"), F.col("y.n"), F.col("x_marks"), F.col("y_marks"), percent)
+            met = rest.select("gram", entry.alias("x"), "main", F.col("marks").alias("x_marks")).join(others, (F.col("gram") == F.col("shared")) & wanted)
         met = met.where((F.col("x.label") != F.col("y.label")) & _possible("x", "y", percent))
         pairs = met.select(*_pair("x.node", "y.node")).distinct()
         (pairs.join(tested, ["a", "b"], "left_anti") if tested else pairs).write.parquet(f"{folder}/pairs/step={step}")

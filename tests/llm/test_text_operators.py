@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelstar.llm import components, exact_dedup, language_id, ngram_join, substring_dedup
 from reelstar.llm.words import split_words, window_hashes
@@ -67,6 +68,14 @@ def test_copy_groups_keep_the_largest_key(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(max(ids) for ids in groups.values())
 
 
+def test_rows_find_their_group_whether_few_or_many_or_hot(spark):
+    rows = spark.createDataFrame([(i, f"t{i % 7 if i % 2 else 0}") for i in range(90)], "key long, sha string")
+    groups = rows.groupBy("sha").agg(F.count(F.lit(1)).alias("group_size"))
+    want = sorted(map(tuple, rows.join(groups, "sha").collect()))
+    for most, hot in ((100, 100), (2, 20), (0, 20), (2, 1000)):
+        assert sorted(map(tuple, exact_dedup._with_group(rows, groups, most, hot).collect())) == want
+
+
 def test_copies_of_whole_rows_leave_one(spark):
     rows = spark.createDataFrame([(1, "a", None)] * 3 + [(None, "a", None), (None, None, "b")], DOCS)
     assert sorted(map(tuple, exact_dedup.drop_copies(rows).collect()), key=str) == [(1, "a", None), (None, None, "b")]
@@ -86,8 +95,10 @@ def removed_words(values: list[str | None], size: int) -> list[str]:
     return left
 
 
-@pytest.mark.parametrize("size", [1, 5, 20])
-def test_passages_that_occur_earlier_are_cut(spark, size):
+@pytest.mark.parametrize("size, frequent, held", [(1, 64, 1 << 22), (5, 64, 1 << 22), (20, 64, 1 << 22), (5, 3, 50), (20, 2, 1)])
+def test_passages_that_occur_earlier_are_cut(spark, monkeypatch, size, frequent, held):
+    monkeypatch.setattr(substring_dedup, "FREQUENT", frequent)
+    monkeypatch.setattr(substring_dedup, "HELD_WINDOWS", held)
     values = texts(3, 40, vocabulary=200, longest=90)
     cleaned = substring_dedup.remove_repeats(frame(spark, values), size=size)
     assert cleaned.columns == ["doc_id", "text", "kept", "repeat_words", "repeat_removed"]
@@ -132,6 +143,17 @@ def test_a_chain_of_many_near_copies_is_one_group(spark):
     assert [r.doc_id for r in ngram_join.drop_similar(frame(spark, values)).collect()] == [0]
 
 
+def test_texts_of_shared_sentences_write_few_pairs(spark, tmp_path, monkeypatch):
+    rng = random.Random(9)
+    sentences = [" ".join(f"s{i}w{j}" for j in range(12)) for i in range(120)]
+    values = [" ".join(rng.sample(sentences, 15)) for _ in range(400)]
+    values += [v + " more" for v in values[:5]]
+    monkeypatch.setattr(ngram_join, "fresh_folder", lambda spark, purpose: str(tmp_path / "similar"))
+    got = ngram_join.similar_groups(frame(spark, values)).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(linked_groups(values, 5, 80)))
+    assert spark.read.parquet(str(tmp_path / "similar" / "pairs")).where(f"step = {ngram_join.ROUNDS}").count() < 100
+
+
 def test_components_of_a_random_graph(spark):
     rng = random.Random(5)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(180)] + [(i, i + 1) for i in range(1000, 1060)]
