@@ -35,18 +35,19 @@ def create_namespace(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
 
 
-def _location(spark: SparkSession, database: str) -> str:
+def location(spark: SparkSession, database: str) -> str:
+    """The folder that holds a namespace's tables."""
     info = spark.sql(f"DESCRIBE DATABASE {database}").collect()
     return {r[0]: r[1] for r in info}["Location"].rstrip("/")
 
 
 def declare(spark: SparkSession, database: str, name: str, ddl: str) -> None:
     """Create an empty table unless there is one of its name."""
-    where = f"{_location(spark, database)}/{name}"
+    where = f"{location(spark, database)}/{name}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet LOCATION '{where}'")
 
 
-def _quarantine_ddl() -> str:
+def quarantine_ddl() -> str:
     person = INPUTS["person"]
     cols = ", ".join(f"{c} string" for c in person.column_names)
     return cols + ", reason string"
@@ -55,7 +56,7 @@ def _quarantine_ddl() -> str:
 def declare_tables(spark: SparkSession, database: str, only: tuple[str, ...] | None = None) -> list[str]:
     """Declare the six staging tables, the quarantine and the six star tables, empty, or ``only`` some."""
     tables = {staging_name(name): spec.ddl() for name, spec in INPUTS.items()}
-    tables |= {QUARANTINE: _quarantine_ddl()} | {name: STAR[name].ddl() for name in STAR_ORDER}
+    tables |= {QUARANTINE: quarantine_ddl()} | {name: STAR[name].ddl() for name in STAR_ORDER}
     names = list(only or tables)
     for name in names:
         declare(spark, database, name, tables[name])
@@ -66,7 +67,7 @@ def write_version(df: DataFrame, database: str, name: str) -> str:
     """Write rows for a declared table to a new folder; the table does not change yet."""
     spark = df.sparkSession
     columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spark.table(f"{database}.{name}").schema]
-    folder = f"{_location(spark, database)}/{name}-{uuid.uuid4().hex}"
+    folder = f"{location(spark, database)}/{name}-{uuid.uuid4().hex}"
     df.select(*columns).write.parquet(folder)
     return folder
 
@@ -87,7 +88,7 @@ def insert_columns(df: DataFrame, database: str, name: str, ddl: str) -> str:
     """Replace a table's rows with ``df``'s, whose missing columns take their declared defaults."""
     spark = df.sparkSession
     version = f"{name}_{uuid.uuid4().hex}"
-    folder = f"{_location(spark, database)}/{version}"
+    folder = f"{location(spark, database)}/{version}"
     declare(spark, database, version, ddl)
     spark.sql(f"INSERT INTO {database}.{version} ({', '.join(df.columns)}) SELECT * FROM {{rows}}", rows=df)
     spark.sql(f"DROP TABLE {database}.{version}")
