@@ -7,6 +7,11 @@ bulk of the vectors: starting from medians, mean and covariance are taken anew
 over the ``CORE`` share of rows that lie nearest by the last estimate.  A
 document too far from the bulk by its Mahalanobis distance is rejected.
 
+Every group leans on the next wider one (a source on its language, a language on
+the corpus), whose averages count as ``LEAN`` more rows of it.  So a group of a
+few texts is judged much like its language, a large one by itself, and no verdict
+jumps when a group passes some size.
+
 The estimates are aggregations over all rows, partial before they are shuffled,
 and are sent to the rows.  No group is gathered anywhere, so one source may hold
 most of the corpus.
@@ -18,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelstar.llm.words import mix, range_hashes_of_bytes, split_words, text_slices, window_hashes
@@ -32,7 +37,7 @@ SPREAD = 0.05
 CORE = 0.75
 STEPS = 5
 LIMIT = 8.0
-GROUP_ROWS = 100
+LEAN = 100
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -148,19 +153,25 @@ def _inverted(groups: DataFrame, size: int) -> DataFrame:
     return groups.select("cell", "center", invert("center", "products").alias("inverse"))
 
 
-def _cells(rows: DataFrame, by: tuple[str, ...]) -> DataFrame:
-    """Add ``cell``: the values of ``by``, with small groups joined to others.
+def _in_each_cell(rows: DataFrame) -> GroupedData:
+    """Group rows by every one of their ``cells``, so that each counts in its group and in all wider ones."""
+    nested = rows.select("*", F.posexplode("cells").alias("depth", "cell"))
+    return nested.withColumn("wider", F.get("cells", F.col("depth") - 1)).groupBy("depth", "cell", "wider")
+
+
+def _leaning(groups: DataFrame, depth: int, values: list[str]) -> DataFrame:
+    """Averages of the narrowest groups, each leaning on those of its wider group.
 
-    A group of under ``GROUP_ROWS`` rows drops its last column, and again until
-    it is large enough or holds all that are left.
+    ``groups`` has ``n`` rows behind each average; an average of no rows is null
+    and leaves the wider group's.
     """
-    cell = F.to_json(F.array(*(F.col(c).cast("string") for c in by)))
-    rows = rows.withColumn("cell", cell)
-    for depth in range(len(by) - 1, -1, -1):
-        few = rows.groupBy("cell").count().where(F.col("count") < GROUP_ROWS).select("cell", F.lit(True).alias("few"))
-        wider = F.to_json(F.array(*(F.col(c).cast("string") for c in by[:depth]), F.lit("other")))
-        rows = rows.join(lookup(few), "cell", "left").withColumn("cell", F.when(F.col("few"), wider).otherwise(F.col("cell"))).drop("few")
-    return rows
+    out = groups.where(F.col("depth") == 0).select("cell", *(F.coalesce(v, F.lit(0.0)).alias(v) for v in values))
+    for level in range(1, depth + 1):
+        wide = out.withColumnsRenamed({"cell": "wider"} | {v: f"wider_{v}" for v in values})
+        own = groups.where(F.col("depth") == level).join(wide, "wider")
+        leaning = {v: (F.coalesce(v, F.lit(0.0)) * F.col("n") + F.col(f"wider_{v}") * LEAN) / (F.col("n") + LEAN) for v in values}
+        out = own.select("cell", *(value.alias(v) for v, value in leaning.items()))
+    return out
 
 
 def robust_outliers(
@@ -169,38 +180,48 @@ def robust_outliers(
     """Add ``distance``, each row's Mahalanobis distance from the bulk of its group.
 
     Null values of ``by`` form groups of their own.  Rows where the column
-    ``failed`` is true are measured but do not shape the estimates, unless
-    their group has no others.
+    ``failed`` is true are measured but do not shape the estimates.
     """
     spark = statistics.sparkSession
-    shapes = ~F.col(failed) if failed else F.lit(True)
+    folder = fresh_folder(spark, "statistics")
 
-    def quantile(value: str, share: float) -> Column:
-        return F.coalesce(F.percentile_approx(F.when(shapes, F.col(value)), share, 1000), F.percentile_approx(value, share, 1000))
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
 
     vector = _vector()
     size = len(vector)
     names = [f"x{i}" for i in range(size)]
-    folder = fresh_folder(spark, "statistics")
-    statistics.withColumns(dict(zip(names, vector))).write.parquet(f"{folder}/rows")
-    _cells(spark.read.parquet(f"{folder}/rows"), by).write.parquet(f"{folder}/cells")
-    rows = spark.read.parquet(f"{folder}/cells")
-
-    medians = rows.groupBy("cell").agg(F.array(*(quantile(x, 0.5) for x in names)).alias("center"))
-    square = [F.lit(float(i == j)) * F.lit(0.1**2) for i in range(size) for j in range(size)]
-    squares = [s + F.col("center")[n // size] * F.col("center")[n % size] for n, s in enumerate(square)]
-    groups = medians.withColumn("products", F.array(*squares))
+    products = {f"p{i}_{j}": F.col(names[i]) * F.col(names[j]) for i in range(size) for j in range(i, size)}
+    center = F.array(*names).alias("center")
+    cells = [F.to_json(F.array(*(F.col(c).cast("string") for c in by[:depth]))) for depth in range(1, len(by) + 1)]
+    nested = {"cells": F.array(F.lit("all"), *cells), "shapes": ~F.col(failed) if failed else F.lit(True)}
+    rows = written(statistics.withColumns(dict(zip(names, vector)) | nested), "rows")
+    rows = rows.withColumn("cell", F.element_at("cells", -1))
+
+    shaping = rows.select("cells", *(F.when(F.col("shapes"), F.col(x)).alias(x) for x in names))
+    medians = _in_each_cell(shaping).agg(F.count("x0").alias("n"), *(F.percentile_approx(x, 0.5, 1000).alias(x) for x in names))
+    spread = [F.col(a) * F.col(b) + (0.1**2 if a == b else 0.0) for a in names for b in names]
+    groups = _leaning(written(medians, "medians"), len(by), names).select("cell", center, F.array(*spread).alias("products"))
     for step in range(STEPS + 1):
-        _inverted(groups, size).write.parquet(f"{folder}/step-{step}")
-        estimates = lookup(spark.read.parquet(f"{folder}/step-{step}"))
+        estimates = lookup(written(_inverted(groups, size), f"step-{step}"))
         measured = rows.join(estimates, "cell").withColumn("square", _distance(size)).drop("center", "inverse")
         if step < STEPS:
-            core = measured.groupBy("cell").agg(quantile("square", CORE).alias("edge"), F.bool_or(shapes).alias("some"))
-            core.write.parquet(f"{folder}/core-{step}")
-            near = measured.join(lookup(spark.read.parquet(f"{folder}/core-{step}")), "cell").where((F.col("square") <= F.col("edge")) & (shapes | ~F.col("some")))
-            products = [F.avg(F.col(a) * F.col(b)) for a in names for b in names]
-            groups = near.groupBy("cell").agg(F.array(*map(F.avg, names)).alias("center"), F.array(*products).alias("products"))
-    return measured.withColumn("distance", F.sqrt(F.greatest("square", F.lit(0.0)))).drop("square", "cell", *names)
+            # Limits lean by their logarithms: a few far texts in a small group would lift a plain mean above themselves.
+            squares = measured.select("cells", F.when(F.col("shapes"), F.col("square")).alias("square"))
+            edge = F.log(F.greatest(F.percentile_approx("square", CORE, 1000), F.lit(1e-9)))
+            edges = written(_in_each_cell(squares).agg(F.count("square").alias("n"), edge.alias("edge")), f"edges-{step}")
+            limits = lookup(written(_leaning(edges, len(by), ["edge"]), f"limits-{step}"))
+            near = F.col("shapes") & (F.col("square") <= F.exp("edge") * (1 + 1e-9))
+            core = measured.join(limits, "cell").select("cells", *(F.when(near, F.col(x)).alias(x) for x in names))
+            values = {x: F.col(x) for x in names} | products
+            sums = core.groupBy("cells").agg(F.count("x0").alias("n"), *(F.sum(value).alias(v) for v, value in values.items()))
+            means = [F.try_divide(F.sum(v), F.sum("n")).alias(v) for v in values]
+            means = written(_in_each_cell(sums).agg(F.sum("n").alias("n"), *means), f"means-{step}")
+            square = [F.col(f"p{min(i, j)}_{max(i, j)}") for i in range(size) for j in range(size)]
+            groups = _leaning(means, len(by), list(values)).select("cell", center, F.array(*square).alias("products"))
+    measured = measured.withColumn("distance", F.sqrt(F.greatest("square", F.lit(0.0))))
+    return measured.drop("square", "cell", "cells", "shapes", *names)
 
 
 def judge(statistics: DataFrame, key: str = "doc_id", by: tuple[str, ...] = ("lang", "source"), limit: float = LIMIT) -> DataFrame:
