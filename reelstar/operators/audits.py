@@ -95,7 +95,9 @@ def one_edit_apart(names: DataFrame, column: str, *carried: str) -> DataFrame:
     Each name is indexed under what is left when one of its code points goes.
     Two names of one length with the same rest at the same place differ there
     only, and a name that is another one's rest lacks one code point of it.  So
-    every match is a pair, and no others are compared.  Returns ``column`` and the
+    every match is a pair, and no others are compared.  The index has a row for each
+    code point of each name, far more than the names' size suggests, so both joins are
+    merge joins and never send it to every task.  Returns ``column`` and the
     ``carried`` columns with the suffixes ``_a`` and ``_b``; ``_a`` comes first in
     code point order.
     """
@@ -109,9 +111,9 @@ def one_edit_apart(names: DataFrame, column: str, *carried: str) -> DataFrame:
         return rows.withColumnsRenamed({c: f"{c}_{letter}" for c in kept})
 
     first, second = f"{column}_a", f"{column}_b"
-    replaced = side(index, "a").join(side(index, "b"), ["place", "rest"]).where(F.col(first) < F.col(second))
+    replaced = side(index, "a").join(side(index, "b").hint("merge"), ["place", "rest"]).where(F.col(first) < F.col(second))
     shorter = side(names.withColumn("rest", name), "a")
-    lacking = shorter.join(side(index.drop("place").distinct(), "b"), "rest")
+    lacking = shorter.join(side(index.drop("place").distinct(), "b").hint("merge"), "rest")
     swapped = {f"{c}_{x}": F.when(F.col(first) < F.col(second), F.col(f"{c}_{x}")).otherwise(F.col(f"{c}_{y}")) for c in kept for x, y in ("ab", "ba")}
     columns = [f"{c}_{x}" for c in kept for x in "ab"]
     return replaced.select(*columns).unionByName(lacking.select(*(swapped[c].alias(c) for c in columns)))

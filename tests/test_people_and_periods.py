@@ -100,6 +100,14 @@ def test_names_one_edit_apart(spark):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_the_index_of_names_is_never_broadcast(spark):
+    """It is far larger than the names, which alone would pass the limit."""
+    people = spark.range(50).selectExpr("string(id) AS person_id", "concat('name ', id) AS name")
+    typos = diagnostics.name_typos(people)
+    typos.collect()
+    assert "Broadcast" not in typos._jdf.queryExecution().executedPlan().toString()
+
+
 def test_smallest_keys_match_an_exhaustive_search(spark):
     rng = random.Random(5)
     columns = ["a", "b", "c", "d", "e"]
