@@ -121,6 +121,13 @@ def test_smallest_keys_match_an_exhaustive_search(spark):
     assert smallest_keys(spark.createDataFrame([], schema)) == []
 
 
+def test_a_key_of_many_columns(spark):
+    """Of the million column sets only the whole one is a key; far fewer are tried."""
+    columns = [f"c{i}" for i in range(20)]
+    rows = [tuple(-1 if i == place else i for place in range(20)) for i in range(20)] + [(i,) * 20 for i in range(20)]
+    assert smallest_keys(spark.createDataFrame(rows, ", ".join(f"{c} int" for c in columns))) == [tuple(columns)]
+
+
 def test_changed_figures(spark):
     schema = "report string, group_values array<string>, measure string, value double"
     before = [("r", ["a", None], "total", 1.0), ("r", ["b"], "average_x", 1.0), ("r", ["c"], "total", None), ("r", ["d"], "total", 2.0), ("r", ["g"], "total", 3.0)]
