@@ -56,11 +56,17 @@ class Catalogue:
     def dim_location(self) -> DataFrame:
         return star_plan.dim_location(self.loaded.film)
 
+    @cached_property
+    def tasks(self) -> int | None:
+        """How many tasks share a join of all credits."""
+        return star_plan.fact_tasks(self.loaded.film_director, self.loaded.film_role)
+
     @cached_property
     def fact_movies(self) -> DataFrame:
         x = self.loaded
         return star_plan.fact_movies(
-            x.film, x.film_director, x.film_role, x.film_genre, x.film_rating, self.dim_genre, self.dim_location
+            x.film, x.film_director, x.film_role, x.film_genre, x.film_rating, self.dim_genre, self.dim_location,
+            tasks=self.tasks,
         )
 
     @cached_property
@@ -71,7 +77,7 @@ class Catalogue:
         location dimensions, so reports that never use those ids read these.
         """
         x = self.loaded
-        return star_plan.fact_rows(x.film, x.film_director, x.film_role, x.film_genre, x.film_rating)
+        return star_plan.fact_rows(x.film, x.film_director, x.film_role, x.film_genre, x.film_rating, tasks=self.tasks)
 
     @cached_property
     def written_fact(self) -> DataFrame:

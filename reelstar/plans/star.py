@@ -12,9 +12,10 @@ shrinks to its distinct ``(film, category)`` pairs that way.  People are then
 joined by film and split: a film has one split for each ``HOT_FILM_ROWS`` of
 its credits, so nearly every film has one, and no film lands in a single task
 however large it is.  The joins and the final ``distinct`` share that
-partitioning.  Cast identities are kept only for films that have a director row
-without a person.  The genre and location lookups are broadcast when their size
-check allows.
+partitioning.  Over many credits it has a task for each ``ROWS_PER_TASK`` of them,
+so that a task's memory does not grow with the inputs.  Cast identities are kept
+only for films that have a director row without a person.  The genre and location
+lookups are broadcast when their size check allows.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import Column, DataFrame, functions as F
 
 from reelstar.functions import date_key
-from reelstar.operators import lookup, surrogate_key
+from reelstar.operators import lookup, spread, surrogate_key, tasks_for
 from reelstar.schemas import FACT_MOVIES
 from reelstar.sources.tables import Inputs
 
@@ -122,7 +123,12 @@ def repeated(rows: DataFrame, hot: DataFrame) -> DataFrame:
     return rows.join(hot, "movie_id", "left").select(*rows.columns, every.alias(SALT))
 
 
-def _fact(film, film_director, film_role, film_genre, film_rating, genres, locations, columns, hot_rows):
+def fact_tasks(film_director: DataFrame, film_role: DataFrame) -> int | None:
+    """The ``tasks`` of a fact over all these credits, so that each holds a bounded part of them."""
+    return tasks_for(film_director.count() + film_role.count())
+
+
+def _fact(film, film_director, film_role, film_genre, film_rating, genres, locations, columns, hot_rows, tasks):
     # Every input is made distinct before it meets the others.  The partial
     # aggregate runs before the shuffle, so a film delivered with many copies
     # of the same row sends one row per task instead of all of its copies.
@@ -144,7 +150,7 @@ def _fact(film, film_director, film_role, film_genre, film_rating, genres, locat
     ratings = film_rating.select("movie_id", "avg_rating", "total_votes", "median_rating").distinct()
 
     # Everything a film contributes besides its people: genres x ratings.
-    profile = films.join(genre_rows, "movie_id").join(ratings, "movie_id", "left")
+    profile = spread(films, tasks, "movie_id").join(genre_rows, "movie_id").join(ratings, "movie_id", "left")
 
     # Films with many credits are few: at most one for each hot_rows credits.
     credits = film_director.select("movie_id").unionAll(film_role.select("movie_id"))
@@ -157,14 +163,14 @@ def _fact(film, film_director, film_role, film_genre, film_rating, genres, locat
     named = film_director.where(F.col("name_id").isNotNull()).select(
         "movie_id", F.col("name_id").alias("person_id")
     ).distinct()
-    by_director = dealt(named, hot).join(repeated(categories, hot), ["movie_id", SALT])
+    by_director = spread(dealt(named, hot), tasks, "movie_id", SALT).join(repeated(categories, hot), ["movie_id", SALT])
 
     unnamed_films = film_director.where(F.col("name_id").isNull()).select("movie_id").distinct()
     by_cast = film_role.where(F.col("name_id").isNotNull()).join(
         lookup(unnamed_films), "movie_id", "left_semi"
     ).select("movie_id", F.col("name_id").alias("person_id"), F.col("category").alias("role_category")).distinct()
 
-    people = by_director.unionByName(dealt(by_cast, hot))
+    people = spread(by_director.unionByName(dealt(by_cast, hot)), tasks, "movie_id", SALT)
     return people.join(repeated(profile, hot), ["movie_id", SALT]).select(*columns, SALT).distinct().drop(SALT)
 
 
@@ -177,11 +183,12 @@ def fact_movies(
     genres: DataFrame,
     locations: DataFrame,
     hot_rows: int = HOT_FILM_ROWS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The fact table from loaded inputs and the genre and location dimensions."""
     return _fact(
         film, film_director, film_role, film_genre, film_rating, genres, locations, FACT_MOVIES.column_names,
-        hot_rows,
+        hot_rows, tasks,
     )
 
 
@@ -192,10 +199,11 @@ def fact_rows(
     film_genre: DataFrame,
     film_rating: DataFrame,
     hot_rows: int = HOT_FILM_ROWS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The fact's rows keyed by genre name and country instead of generated ids."""
     return _fact(
-        film, film_director, film_role, film_genre, film_rating, None, None, NATURAL_FACT_COLUMNS, hot_rows
+        film, film_director, film_role, film_genre, film_rating, None, None, NATURAL_FACT_COLUMNS, hot_rows, tasks
     )
 
 
@@ -217,6 +225,7 @@ def build_star(inputs: Inputs) -> Star:
         inputs.film_rating,
         genres,
         locations,
+        tasks=fact_tasks(inputs.film_director, inputs.film_role),
     )
     return Star(
         dim_time=dim_time(inputs.film),

@@ -182,6 +182,7 @@ def star_refresh(spark: SparkSession, delivered: Inputs, database: str, location
         loaded.film_rating,
         spark.read.parquet(written["dim_genre"]),
         spark.read.parquet(written["dim_location"]),
+        tasks=star_plan.fact_tasks(loaded.film_director, loaded.film_role),
     )
     written["fact_movies"] = write_version(fact, database, "fact_movies")
     publish(spark, database, {name: [folder] for name, folder in (written | inputs).items()})

@@ -6,8 +6,11 @@ hundreds of copies of the same bridge rows, next to the ordinary random films.
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from reelstar.operators.joins import ROWS_PER_TASK, tasks_for
 from reelstar.plans import star as star_plan
 
 from test_properties import as_inputs, brute_force_fact, random_catalogue
@@ -23,12 +26,12 @@ def with_hot_film(seed: int):
     return data
 
 
-def fact(spark, data, hot_rows):
+def fact(spark, data, hot_rows, tasks=None):
     x = as_inputs(spark, data, partitions=4)
     genres = star_plan.dim_genre(x.film_genre)
     locations = star_plan.dim_location(x.film)
     return star_plan.fact_movies(
-        x.film, x.film_director, x.film_role, x.film_genre, x.film_rating, genres, locations, hot_rows=hot_rows
+        x.film, x.film_director, x.film_role, x.film_genre, x.film_rating, genres, locations, hot_rows=hot_rows, tasks=tasks
     )
 
 
@@ -42,6 +45,19 @@ def test_split_fact_matches_brute_force(spark, hot_rows):
     assert df.columns == star_plan.FACT_MOVIES.column_names
 
 
+def dealt_to(df) -> list[int]:
+    """The numbers of tasks to which a plan deals rows by their values."""
+    return [int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", df._jdf.queryExecution().executedPlan().toString())]
+
+
+def test_a_large_fact_takes_more_tasks(spark):
+    data = with_hot_film(8)
+    df = fact(spark, data, 10, tasks=23)
+    assert 23 in dealt_to(df)
+    assert {tuple(r) for r in df.collect()} == brute_force_fact(data)
+    assert [tasks_for(n * ROWS_PER_TASK) for n in (1, 4, 600)] == [None, None, 600]
+
+
 def test_hot_film_is_found_and_split(spark):
     data = with_hot_film(7)
     x = as_inputs(spark, data)
