@@ -260,7 +260,8 @@ def film_coverage(spark, root):
 
 
 def fact_fanout(spark, root):
-    return diagnostics.fact_fanout(Catalogue(spark, root).fact_movies)
+    c = Catalogue(spark, root)
+    return diagnostics.fact_fanout(c.fact_movies, c.tasks)
 
 
 def year_mismatch_audit(spark, root):

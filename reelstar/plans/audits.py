@@ -14,6 +14,7 @@ from reelstar.operators import (
     null_counts,
     orphan_rows,
     smallest_keys,
+    spread,
 )
 from reelstar.plans.star import Star
 from reelstar.schemas import INPUTS, STAR
@@ -48,9 +49,10 @@ def rating_key_audit(film_rating: DataFrame) -> DataFrame:
     return key_violations(film_rating, ["movie_id"])
 
 
-def fact_key_audit(fact: DataFrame) -> DataFrame:
+def fact_key_audit(fact: DataFrame, tasks: int | None = None) -> DataFrame:
     """Repeated fact keys; every film whose cast has two categories shows up here."""
-    return key_violations(fact, ["movie_id", "person_id", "genre_id"])
+    key = ["movie_id", "person_id", "genre_id"]
+    return key_violations(spread(fact, tasks, *key), key)
 
 
 def orphan_audit(loaded: Inputs, star: Star) -> DataFrame:

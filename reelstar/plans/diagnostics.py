@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from reelstar.functions import parse_money
-from reelstar.operators import one_edit_apart
+from reelstar.operators import one_edit_apart, spread
 
 
 def gross_parse(film: DataFrame) -> DataFrame:
@@ -50,13 +50,20 @@ def film_coverage(
     return out.select("id", "has_director", "has_cast", "has_genre", "has_rating", (F.col("has_cast") & F.col("has_genre") & person).alias("in_fact"))
 
 
-def fact_fanout(fact: DataFrame) -> DataFrame:
-    """Per film: fact rows and distinct people, genres and cast categories."""
-    return fact.groupBy("movie_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("fact_rows"),
-        F.count_distinct("person_id").cast("bigint").alias("people"),
-        F.count_distinct("genre_id").cast("bigint").alias("genres"),
-        F.count_distinct("role_category").cast("bigint").alias("categories"),
+def fact_fanout(fact: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Per film: fact rows and distinct people, genres and cast categories.
+
+    Rows are first summed up for each person of a film.  People of one film have
+    the same few genres and categories, so the film keeps few sets of these.
+    """
+    sets = {"genres": "genre_id", "categories": "role_category"}
+    people = spread(fact, tasks, "movie_id", "person_id").groupBy("movie_id", "person_id").agg(
+        F.count(F.lit(1)).alias("rows"), *(F.sort_array(F.collect_set(c)).alias(name) for name, c in sets.items())
+    )
+    return people.groupBy("movie_id").agg(
+        F.sum("rows").alias("fact_rows"),
+        F.count("person_id").alias("people"),
+        *(F.size(F.array_distinct(F.flatten(F.collect_set(name)))).cast("bigint").alias(name) for name in sets),
     )
 
 

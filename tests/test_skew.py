@@ -11,6 +11,7 @@ import re
 import pytest
 
 from reelstar.operators.joins import ROWS_PER_TASK, tasks_for
+from reelstar.plans import audits, diagnostics
 from reelstar.plans import star as star_plan
 
 from test_properties import as_inputs, brute_force_fact, random_catalogue
@@ -58,6 +59,13 @@ def test_a_large_fact_takes_more_tasks(spark):
     assert [tasks_for(n * ROWS_PER_TASK) for n in (1, 4, 600)] == [None, None, 600]
 
 
+@pytest.mark.parametrize("count", [diagnostics.fact_fanout, audits.fact_key_audit])
+def test_counts_over_a_large_fact_take_more_tasks(spark, count):
+    df = fact(spark, with_hot_film(9), 10)
+    assert 23 in dealt_to(count(df, 23))
+    assert sorted(map(str, count(df, 23).collect())) == sorted(map(str, count(df).collect()))
+
+
 def test_hot_film_is_found_and_split(spark):
     data = with_hot_film(7)
     x = as_inputs(spark, data)
