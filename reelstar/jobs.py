@@ -307,7 +307,8 @@ def rating_key_audit(spark, root):
 
 
 def fact_key_audit(spark, root):
-    return audits.fact_key_audit(Catalogue(spark, root).fact_movies)
+    c = Catalogue(spark, root)
+    return audits.fact_key_audit(c.fact_movies, c.tasks)
 
 
 def orphan_audit(spark, root):
