@@ -483,8 +483,9 @@ def market_revenue(spark, root):
 
 
 def career_profiles(spark, root):
-    x = Catalogue(spark, root).loaded
-    return reports.career_profiles(x.film, x.film_director, x.film_role, x.film_rating)
+    c = Catalogue(spark, root)
+    x = c.loaded
+    return reports.career_profiles(x.film, x.film_director, x.film_role, x.film_rating, c.tasks)
 
 
 def director_cast_pairs(spark, root):

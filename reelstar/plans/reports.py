@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from reelstar.functions import bucket, mean_of_sums, parse_money, trimmed
-from reelstar.operators import NULLS_LAST, ascending, descending, lookup, top_k
+from reelstar.operators import NULLS_LAST, ascending, descending, lookup, spread, top_k
 from reelstar.plans.star import HOT_FILM_ROWS, SALT, dealt, hot_films, repeated
 
 
@@ -249,19 +249,22 @@ def market_revenue(film: DataFrame) -> DataFrame:
     )
 
 
-def career_profiles(film: DataFrame, film_director: DataFrame, film_role: DataFrame, film_rating: DataFrame) -> DataFrame:
+def career_profiles(
+    film: DataFrame, film_director: DataFrame, film_role: DataFrame, film_rating: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Every credited person's films directed and acted in, their dates and mean rating.
 
     A film's dates and ratings are gathered once before its people join them.
     """
 
     def credited(rows: DataFrame, flag: str) -> DataFrame:
-        people = rows.where(F.col("name_id").isNotNull()).select("movie_id", F.col("name_id").alias("person_id")).distinct()
+        people = rows.where(F.col("name_id").isNotNull()).select("movie_id", F.col("name_id").alias("person_id"))
         return people.select("*", F.lit(int(flag == "director")).alias("directed"), F.lit(int(flag == "cast")).alias("acted"))
 
     credits = credited(film_director, "director").unionByName(credited(film_role, "cast"))
-    credits = credits.groupBy("movie_id", "person_id").agg(F.max("directed").alias("directed"), F.max("acted").alias("acted"))
-    dates = film.groupBy(F.col("id").alias("movie_id")).agg(F.min("date_published").alias("first"), F.max("date_published").alias("last"))
+    credits = spread(credits, tasks, "movie_id", "person_id").groupBy("movie_id", "person_id").agg(F.max("directed").alias("directed"), F.max("acted").alias("acted"))
+    films = spread(film.select(F.col("id").alias("movie_id"), "date_published"), tasks, "movie_id")
+    dates = films.groupBy("movie_id").agg(F.min("date_published").alias("first"), F.max("date_published").alias("last"))
     ratings = film_rating.where(F.col("avg_rating").isNotNull()).select("movie_id", "avg_rating").distinct()
     ratings = ratings.groupBy("movie_id").agg(F.sum("avg_rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_n"))
     return (
@@ -279,7 +282,8 @@ def career_profiles(film: DataFrame, film_director: DataFrame, film_role: DataFr
 
 
 def director_cast_pairs(
-    film: DataFrame, film_director: DataFrame, film_role: DataFrame, film_rating: DataFrame, hot_rows: int = HOT_FILM_ROWS
+    film: DataFrame, film_director: DataFrame, film_role: DataFrame, film_rating: DataFrame, hot_rows: int = HOT_FILM_ROWS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Every director and cast member who share films, with the films' number and mean rating.
 
@@ -288,17 +292,19 @@ def director_cast_pairs(
     """
 
     def credited(rows: DataFrame, role: str) -> DataFrame:
-        return rows.where("name_id is not null").select("movie_id", F.col("name_id").alias(role)).distinct()
+        people = rows.where("name_id is not null").select("movie_id", F.col("name_id").alias(role))
+        return spread(people, tasks, "movie_id", role).distinct()
 
     ratings = film_rating.where("avg_rating is not null").select("movie_id", "avg_rating").distinct()
     ratings = ratings.groupBy("movie_id").agg(F.sum("avg_rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_n"))
     directors = credited(film_director, "director_id")
-    directors = directors.join(film.select(F.col("id").alias("movie_id")), "movie_id", "left_semi").join(ratings, "movie_id", "left")
+    films = spread(film.select(F.col("id").alias("movie_id")), tasks, "movie_id")
+    directors = directors.join(films, "movie_id", "left_semi").join(ratings, "movie_id", "left")
     hot = hot_films(film_role.select("movie_id"), hot_rows)
+    cast = spread(dealt(credited(film_role, "cast_id"), hot, "cast_id"), tasks, "movie_id", SALT)
+    pairs = cast.join(repeated(directors, hot), ["movie_id", SALT]).where("director_id <> cast_id")
     return (
-        dealt(credited(film_role, "cast_id"), hot, "cast_id")
-        .join(repeated(directors, hot), ["movie_id", SALT])
-        .where("director_id <> cast_id")
+        spread(pairs, tasks, "director_id", "cast_id")
         .groupBy("director_id", "cast_id")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("films"),
