@@ -489,8 +489,9 @@ def career_profiles(spark, root):
 
 
 def director_cast_pairs(spark, root):
-    x = Catalogue(spark, root).loaded
-    return reports.director_cast_pairs(x.film, x.film_director, x.film_role, x.film_rating)
+    c = Catalogue(spark, root)
+    x = c.loaded
+    return reports.director_cast_pairs(x.film, x.film_director, x.film_role, x.film_rating, tasks=c.tasks)
 
 
 def busiest_year(spark, root):
