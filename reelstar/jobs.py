@@ -96,6 +96,8 @@ class Catalogue:
 class WrittenStar:
     """The star tables that a refresh has written, for reports without a rebuild."""
 
+    tasks = None  # left to the session
+
     def __init__(self, spark: SparkSession, database: str):
         for name, table in warehouse.star_tables(spark, database).items():
             setattr(self, name, table)
@@ -159,12 +161,12 @@ def top_movies_nulls_first(spark, root, database=None):
 
 def prolific_people(spark, root, database=None):
     c = _star(spark, root, database)
-    return reports.prolific_people(c.fact_rows, c.dim_person)
+    return reports.prolific_people(c.fact_rows, c.dim_person, tasks=c.tasks)
 
 
 def people_film_counts(spark, root, database=None):
     c = _star(spark, root, database)
-    return reports.people_film_counts(c.fact_rows, c.dim_person)
+    return reports.people_film_counts(c.fact_rows, c.dim_person, c.tasks)
 
 
 def top_genres(spark, root, database=None):

@@ -55,10 +55,10 @@ def top_movies(fact: DataFrame, dim_movie: DataFrame, k: int = 10, nulls: str =
     return top_k(top_movies_all(fact, dim_movie), order, k)
 
 
-def people_film_counts(fact: DataFrame, dim_person: DataFrame) -> DataFrame:
+def people_film_counts(fact: DataFrame, dim_person: DataFrame, tasks: int | None = None) -> DataFrame:
     """Distinct films and mean rating per (name, cast category); namesakes merge."""
     per_film = film_figures(fact, "person_id", "role_category", "movie_id")
-    people = dim_person.select("person_id", "name")
+    people = spread(dim_person.select("person_id", "name"), tasks, "person_id")
     return (
         per_film.join(people, "person_id")
         .groupBy("name", "role_category")
@@ -69,10 +69,10 @@ def people_film_counts(fact: DataFrame, dim_person: DataFrame) -> DataFrame:
     )
 
 
-def prolific_people(fact: DataFrame, dim_person: DataFrame, k: int = 10) -> DataFrame:
+def prolific_people(fact: DataFrame, dim_person: DataFrame, k: int = 10, tasks: int | None = None) -> DataFrame:
     """Top ``k`` (name, cast category) groups by distinct films."""
     order = [descending("number_of_movies"), ascending("name"), ascending("role_category")]
-    return top_k(people_film_counts(fact, dim_person), order, k)
+    return top_k(people_film_counts(fact, dim_person, tasks), order, k)
 
 
 def genre_key(fact: DataFrame) -> str:

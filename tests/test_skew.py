@@ -11,7 +11,7 @@ import re
 import pytest
 
 from reelstar.operators.joins import ROWS_PER_TASK, tasks_for
-from reelstar.plans import audits, diagnostics
+from reelstar.plans import audits, diagnostics, reports
 from reelstar.plans import star as star_plan
 
 from test_properties import as_inputs, brute_force_fact, random_catalogue
@@ -66,6 +66,14 @@ def test_counts_over_a_large_fact_take_more_tasks(spark, count):
     assert sorted(map(str, count(df, 23).collect())) == sorted(map(str, count(df).collect()))
 
 
+def test_film_counts_of_many_people_take_more_tasks(spark):
+    df = fact(spark, with_hot_film(9), 10)
+    people = spark.createDataFrame([(f"p{i}", f"name {i % 7}") for i in range(25)], "person_id string, name string")
+    count = reports.people_film_counts(df, people, 23)
+    assert 23 in dealt_to(count)
+    assert sorted(map(str, count.collect())) == sorted(map(str, reports.people_film_counts(df, people).collect()))
+
+
 def test_hot_film_is_found_and_split(spark):
     data = with_hot_film(7)
     x = as_inputs(spark, data)
