@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstar.llm import components, exact_dedup, language_id, ngram_join, substring_dedup
+from reelstar.llm.repeat_filter import RepeatFilter
 from reelstar.llm.words import split_words, window_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -154,6 +155,22 @@ def test_texts_of_shared_sentences_write_few_pairs(spark, tmp_path, monkeypatch)
     assert spark.read.parquet(str(tmp_path / "similar" / "pairs")).where(f"step = {ngram_join.ROUNDS}").count() < 100
 
 
+def test_a_full_filter_keeps_only_sets_that_may_be_similar(spark, tmp_path, monkeypatch):
+    values = [" ".join(f"t{i}w{j}" for j in range(40)) for i in range(60)]
+    values += [v + " more" for v in values[:5]]
+    real = ngram_join.repeat_filter
+
+    def full(rows, draw, probes=2, levels=(2,)):
+        made = real(rows, draw, probes, levels)
+        return made if levels == (1,) else RepeatFilter(spark, np.full(made.shape, 255, np.uint8), probes)
+
+    monkeypatch.setattr(ngram_join, "repeat_filter", full)
+    monkeypatch.setattr(ngram_join, "fresh_folder", lambda spark, purpose: str(tmp_path / "similar"))
+    got = ngram_join.similar_groups(frame(spark, values)).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(linked_groups(values, 5, 80)))
+    assert spark.read.parquet(str(tmp_path / "similar" / "sets")).count() == 10
+
+
 def test_components_of_a_random_graph(spark):
     rng = random.Random(5)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(180)] + [(i, i + 1) for i in range(1000, 1060)]
