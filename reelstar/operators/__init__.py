@@ -8,7 +8,7 @@ from reelstar.operators.audits import (
     one_edit_apart,
     orphan_rows,
 )
-from reelstar.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, lookup, spread, tasks_for
+from reelstar.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, lookup, lookup_or_tasks, spread, tasks_for
 from reelstar.operators.keys import smallest_keys, surrogate_key
 from reelstar.operators.ranking import NULLS_FIRST, NULLS_LAST, ascending, descending, top_k
 
@@ -22,6 +22,7 @@ __all__ = [
     "fits_broadcast",
     "key_violations",
     "lookup",
+    "lookup_or_tasks",
     "name_collisions",
     "null_counts",
     "one_edit_apart",

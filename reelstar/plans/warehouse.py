@@ -203,13 +203,10 @@ def update_star(spark: SparkSession, delivered: Inputs, database: str) -> DataFr
     before = star_tables(spark, database)
     delivery, added = _load_all(spark, database, delivered)
     layers = {name: [*version[name], added[name]] for name in INPUTS}
-    merged = Inputs(
-        **{
-            name: updates.merge_layers(name, [spark.read.schema(INPUTS[name].schema).parquet(f) for f in folders])
-            for name, folders in layers.items()
-        }
-    )
-    dimensions = updates.update_dimensions(before, delivery, merged)
+    rows = {name: [spark.read.schema(INPUTS[name].schema).parquet(f) for f in folders] for name, folders in layers.items()}
+    tasks = star_plan.fact_tasks(*(reduce(DataFrame.unionByName, rows[name]) for name in ("film_director", "film_role")))
+    merged = Inputs(**{name: updates.merge_layers(name, deliveries, tasks) for name, deliveries in rows.items()})
+    dimensions = updates.update_dimensions(before, delivery, merged, tasks)
     written = {name: write_version(df, database, name) for name, df in dimensions.items()}
     fact = updates.update_fact(
         before.fact_movies,
@@ -217,6 +214,7 @@ def update_star(spark: SparkSession, delivered: Inputs, database: str) -> DataFr
         merged,
         spark.read.parquet(written["dim_genre"]),
         spark.read.parquet(written["dim_location"]),
+        tasks,
     )
     written["fact_movies"] = write_version(fact, database, "fact_movies")
     publish(spark, database, {name: [folder] for name, folder in written.items()} | layers)

@@ -6,11 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstar import jobs
+from reelstar.plans import star as star_plan
 from reelstar.plans import updates, warehouse
 from reelstar.schemas import INPUTS, STAR_ORDER
 from reelstar.session import fresh_folder
 from reelstar.sources.tables import read_inputs
 
+from test_properties import as_inputs, random_catalogue
+from test_skew import dealt_to
+
 
 def rows(df):
     return sorted(map(tuple, df.collect()), key=str)
@@ -126,3 +130,29 @@ def test_nothing_to_update(spark, data_dir, scratch):
     warehouse.create_namespace(spark, "never_written", scratch)
     with pytest.raises(ValueError):
         jobs.star_update(spark, f"{data_dir}/sf0.001", "never_written")
+
+
+def shuffled(df, tasks):
+    """In place of ``lookup_or_tasks``: what it gives for more ids than are broadcast."""
+    return df, tasks
+
+
+def test_an_update_of_many_films_takes_more_tasks(spark, monkeypatch):
+    x = as_inputs(spark, random_catalogue(12))
+    genres = x.film_genre.select(F.hash("genre").alias("genre_id"), F.col("genre").alias("genre_name")).distinct()
+    locations = x.film.select(F.hash("country").alias("location_id"), "country").dropna().distinct()
+    before = star_plan.fact_movies(x.film, x.film_director, x.film_role, x.film_genre, x.film_rating, genres, locations)
+    films = x.film.where(F.hash("id") % 2 == 0).select(F.col("id").alias("movie_id")).distinct()
+    monkeypatch.setattr(updates, "lookup_or_tasks", shuffled)
+    fact = updates.update_fact(before, films, x, genres, locations, 23)
+    assert 23 in dealt_to(fact) and rows(fact) == rows(before)
+
+
+def test_null_ids_of_a_delivery_replace_those_of_null(spark, monkeypatch):
+    before = spark.createDataFrame([(None, "a"), ("x", "b"), ("y", "c")], "id string, value string")
+    delivery = spark.createDataFrame([(None, "d"), ("y", "e")], "id string, value string")
+    expected = rows(spark.createDataFrame([(None, "d"), ("x", "b"), ("y", "e")], before.schema))
+    assert rows(updates.replace_ids(before, delivery, "id")) == expected
+    monkeypatch.setattr(updates, "lookup_or_tasks", shuffled)
+    many = updates.replace_ids(before, delivery, "id", 23)
+    assert 23 in dealt_to(many) and rows(many) == expected
