@@ -15,6 +15,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstar.operators import spread, tasks_for
 from reelstar.plans import approx, audits, diagnostics, history, network, reports, summaries, updates, warehouse
 from reelstar.plans import star as star_plan
 from reelstar.schemas import DIM_PERSON, LOAD_POLICY, STAR, TOLERANT, staging_name
@@ -79,6 +80,11 @@ class Catalogue:
         x = self.loaded
         return star_plan.fact_rows(x.film, x.film_director, x.film_role, x.film_genre, x.film_rating, tasks=self.tasks)
 
+    @property
+    def rows_of_people(self) -> DataFrame:
+        """The fact's rows for reports on people; they come with each film's rows in one task."""
+        return self.fact_rows
+
     @cached_property
     def written_fact(self) -> DataFrame:
         """The fact, written once and read back, for jobs that use it more than once."""
@@ -96,12 +102,16 @@ class Catalogue:
 class WrittenStar:
     """The star tables that a refresh has written, for reports without a rebuild."""
 
-    tasks = None  # left to the session
-
     def __init__(self, spark: SparkSession, database: str):
         for name, table in warehouse.star_tables(spark, database).items():
             setattr(self, name, table)
         self.fact_rows = self.fact_movies
+        self.tasks = tasks_for(self.fact_rows.count())
+
+    @property
+    def rows_of_people(self) -> DataFrame:
+        """The fact's rows for reports on people, with each person's rows in one task."""
+        return spread(self.fact_rows, self.tasks, "person_id")
 
 
 def _star(spark: SparkSession, root: str | None, database: str | None) -> Catalogue | WrittenStar:
@@ -161,12 +171,12 @@ def top_movies_nulls_first(spark, root, database=None):
 
 def prolific_people(spark, root, database=None):
     c = _star(spark, root, database)
-    return reports.prolific_people(c.fact_rows, c.dim_person, tasks=c.tasks)
+    return reports.prolific_people(c.rows_of_people, c.dim_person, tasks=c.tasks)
 
 
 def people_film_counts(spark, root, database=None):
     c = _star(spark, root, database)
-    return reports.people_film_counts(c.fact_rows, c.dim_person, c.tasks)
+    return reports.people_film_counts(c.rows_of_people, c.dim_person, c.tasks)
 
 
 def top_genres(spark, root, database=None):

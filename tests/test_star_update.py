@@ -148,6 +148,13 @@ def test_an_update_of_many_films_takes_more_tasks(spark, monkeypatch):
     assert 23 in dealt_to(fact) and rows(fact) == rows(before)
 
 
+def test_people_of_a_large_written_star_take_more_tasks(spark, monkeypatch):
+    warehouse.create_namespace(spark, "many_people", fresh_folder(spark, "many-people"))
+    warehouse.declare_tables(spark, "many_people", STAR_ORDER)
+    monkeypatch.setattr(jobs, "tasks_for", lambda n: 23)
+    assert 23 in dealt_to(jobs.WrittenStar(spark, "many_people").rows_of_people)
+
+
 def test_null_ids_of_a_delivery_replace_those_of_null(spark, monkeypatch):
     before = spark.createDataFrame([(None, "a"), ("x", "b"), ("y", "c")], "id string, value string")
     delivery = spark.createDataFrame([(None, "d"), ("y", "e")], "id string, value string")
