@@ -34,6 +34,14 @@ def test_rank_solves_its_equations(spark):
     assert network.people_rank(network.film_credits(film.limit(0), director, role)).count() == 0
 
 
+def test_rounds_of_the_rank_leave_the_credits_where_they_are(spark):
+    credits = spark.range(200).selectExpr("concat('f', id % 30) AS movie_id", "concat('p', id % 77) AS name_id")
+    stored = network._stored_by(credits.repartition(8, "name_id"), "name_id", 8)
+    films = network._stored_by(stored.groupBy("name_id").count(), "name_id", 8)
+    plan = stored.join(films.hint("merge"), "name_id")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
 def test_steps_between_people(spark):
     rng = random.Random(7)
     pairs = {(f"f{rng.randrange(45)}", f"p{rng.randrange(60):02}") for _ in range(95)}
